@@ -39,7 +39,7 @@ def coerce_date(value: Column, source_type: DataType | None = None) -> Column:
     if isinstance(source_type, (TimestampType, TimestampNTZType)):
         return F.to_date(value)
     text = value.cast("string")
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, F.lit("y-M-d")))
+    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "y-M-d"))
 
 
 def coerce_int(value: Column, source_type: DataType | None = None) -> Column:

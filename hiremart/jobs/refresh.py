@@ -190,3 +190,10 @@ def audit_table(spark: SparkSession, dest_root: str) -> DataFrame:
 
 def current_columns(df: DataFrame, mart: str) -> DataFrame:
     return df.select(*[F.col(c) for c in CONTRACTS[mart].names])
+
+
+def upsert_mart(spark: SparkSession, dest_root: str, mart: str, incoming: DataFrame) -> int:
+    """Upsert ready mart rows into the destination's table; returns the new version."""
+    Tenant.at(dest_root).require(spark)
+    spec = CONTRACTS[mart]
+    return upsert(mart_table(spark, dest_root, mart), incoming.select(*spec.names), spec.anchor)

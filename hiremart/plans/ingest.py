@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.jsonmeta import META_MALFORMED, json_field_number, json_field_status
+from hiremart.operators.conform import conform, contract
 from hiremart.plans.marts import LAST_STEP_FIELD
 from hiremart.session import new_run_dir
 from hiremart.sources.tenant import path_exists, sources
@@ -74,3 +75,16 @@ def ingest_state_history(spark: SparkSession, root: str) -> DataFrame:
     """Land the de-duplicated step history into a new folder and read it back."""
     return spark.read.schema(HISTORY_SCHEMA).parquet(land_state_history(spark, root,
                                                                         new_run_dir(spark, "ingest")))
+
+
+# Text export of survey rows: every value arrives as text and is coerced to the
+# mart's declared types.  No defaults: text that is not a valid value is NULL.
+SURVEY_TEXT = contract("eval_id", ("eval_id", "int", None), ("filled", "boolean", None),
+                       ("submitted_on", "date", None))
+
+
+def coerce_survey_text(text_rows: DataFrame) -> DataFrame:
+    """(eval_id, filled, submitted_on) typed from (eval_id, filled_text, day_text) text rows."""
+    renamed = text_rows.select("eval_id", F.col("filled_text").alias("filled"),
+                               F.col("day_text").alias("submitted_on"))
+    return conform(renamed, SURVEY_TEXT)
