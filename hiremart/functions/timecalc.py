@@ -37,7 +37,7 @@ def round_micros_to_millis(micros: Column) -> Column:
 
 
 def clamped_millis_between(start: Column, end: Column) -> Column:
-    """max(round(E(end) - E(start)), 0); NULL when either side is NULL."""
+    """max(round(E(end) - E(start)), 0); 0 when either side is NULL (greatest skips NULL)."""
     return F.greatest(round_micros_to_millis(micros_between(start, end)), F.lit(0).cast("long"))
 
 
@@ -45,7 +45,7 @@ def clamped_rounded_endpoints(start: Column, end: Column) -> Column:
     """max(round(E(end)) - round(E(start)), 0): each endpoint rounded first.
 
     Differs from ``clamped_millis_between`` by up to 1 ms: .000400 s to
-    .000600 s of one second gives 1 here and 0 there.
+    .000600 s of one second gives 1 here and 0 there.  0 when either is NULL.
     """
     diff = round_micros_to_millis(epoch_micros(end)) - round_micros_to_millis(epoch_micros(start))
     return F.greatest(diff, F.lit(0).cast("long"))

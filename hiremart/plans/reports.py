@@ -263,14 +263,33 @@ def status_path_per_application(spark: SparkSession, root: str) -> DataFrame:
                         F.element_at("moves", -1)["state_change_date"].alias("last_change"))
 
 
-def approx_distinct_applicants_per_opening(spark: SparkSession, root: str,
+def approx_distinct_applicants_per_opening(spark: SparkSession, root: str, method: str = "pairs",
                                            relative_error: float = 0.01) -> DataFrame:
-    """Exact applications and a HyperLogLog++ estimate of distinct applicants per requisition."""
+    """Applications and distinct applicants per requisition.
+
+    The default ``pairs`` method counts distinct (requisition, applicant)
+    pairs in two aggregation steps.  The first shuffle is keyed by both
+    columns, so the evergreen requisition spreads over all tasks, and the
+    second is a map-side combined count: the figure is exact, and its
+    shuffle is smaller than per-requisition sketches whenever requisitions
+    are small.  ``sketch`` uses HyperLogLog++ instead (fixed memory per
+    requisition, ``relative_error`` standard error); a sketch cannot keep a
+    5% bound on requisitions with a handful of applicants, where one
+    register collision already costs one applicant.
+    """
     src = sources(spark, root, "application")
-    return (src.application.groupBy("opening_id")
-            .agg(F.count(F.lit(1)).alias("applications"),
-                 F.approx_count_distinct("applicant_id", relative_error).cast("double")
-                 .alias("approx_applicants")))
+    apps = src.application.select("opening_id", "applicant_id")
+    if method == "sketch":
+        return (apps.groupBy("opening_id")
+                .agg(F.count(F.lit(1)).alias("applications"),
+                     F.approx_count_distinct("applicant_id", relative_error).cast("double")
+                     .alias("approx_applicants")))
+    if method != "pairs":
+        raise ValueError(f"unknown method {method!r}")
+    pairs = apps.groupBy("opening_id", "applicant_id").agg(F.count(F.lit(1)).alias("n"))
+    return (pairs.groupBy("opening_id")
+            .agg(F.sum("n").cast("long").alias("applications"),
+                 F.count("applicant_id").cast("double").alias("approx_applicants")))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
