@@ -85,3 +85,15 @@ def test_uncommitted_version_is_invisible(spark, tmp_path):
     spark.createDataFrame([(9,)], "k int").write.parquet(table.version_path(2))
     assert table.current() == 1 and _rows(table.read(), "k") == [(1,)]
     assert table.publish(spark.createDataFrame([(5,)], "k int")) == 3
+
+
+def test_jdbc_merge_statements_quote_names():
+    from hiremart.sinks.jdbc import merge_statement
+    from hiremart.sources.jdbc import quote_identifier, search_path_statement
+    pg = merge_statement("tenant_a", "nps", "nps_stage", ["eval_id", "nps"], "eval_id")
+    assert pg == ('INSERT INTO "tenant_a"."nps" ("eval_id", "nps") SELECT "eval_id", "nps" FROM '
+                  '"tenant_a"."nps_stage" ON CONFLICT ("eval_id") DO UPDATE SET "nps" = EXCLUDED."nps"')
+    assert merge_statement("t", "nps", "s", ["eval_id", "nps"], "eval_id", "ansi").startswith('MERGE INTO "t"."nps"')
+    assert search_path_statement("tenant_a") == 'SET search_path TO "tenant_a"'
+    with pytest.raises(ValueError):
+        quote_identifier("x; drop table y")
