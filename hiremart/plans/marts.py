@@ -34,7 +34,7 @@ from hiremart.operators.history import (APPROVED_OPENING_STATUS, evaluation_mark
                                         requisition_level_first_status)
 from hiremart.operators.lookups import (code_names, employee_names, source_categories,
                                         status_names)
-from hiremart.operators.scope import (applications_in_scope, evaluations_in_scope,
+from hiremart.operators.scope import (active_public_openings, evaluations_in_scope,
                                       positions_in_scope, rejections_in_scope)
 from hiremart.sources.schemas import BUSINESS_UNIT, CAREER_STREAM, JOB_LEVEL
 from hiremart.sources.tenant import Sources
@@ -98,9 +98,10 @@ def position_mart(src: Sources) -> DataFrame:
     openings = opening.select("opening_id", "status_id", "bu_id", "jl_id", "cr_stream_id",
                               "hiring_manager_emp_id", "coordinator_employee_id",
                               "employment_type", "skill_family")
-    codes = src.lookup_codes
-    office = src.office_location.select("location_id", "location_group",
-                                        F.col("office").alias("location"))
+    codes = src.small("lookup_codes")
+    steps = src.small("step_status")
+    office = src.small("office_location").select("location_id", "location_group",
+                                                 F.col("office").alias("location"))
     req_approval = (opening_first_approval(src.open_state_hist)
                     .select(F.col("opening_id").alias("req_id"), "req_approved_on"))
     pos_approval = (position_first_approval(src.open_state_hist)
@@ -116,8 +117,8 @@ def position_mart(src: Sources) -> DataFrame:
                   "hiring_manager_emp_id", "inner")
             .join(employee_names(src.employee, "coordinator_employee_id", "ta_spoc_name"),
                   "coordinator_employee_id", "inner")
-            .join(status_names(src.step_status, "status_id", "req_current_step"), "status_id", "inner")
-            .join(status_names(src.step_status, "approved_status", "pos_current_step"),
+            .join(status_names(steps, "status_id", "req_current_step"), "status_id", "inner")
+            .join(status_names(steps, "approved_status", "pos_current_step"),
                   "approved_status", "inner")
             .join(req_approval, "req_id", "left")
             .join(pos_approval, ["req_id", "pos_no"], "left"))
@@ -131,29 +132,36 @@ def position_mart(src: Sources) -> DataFrame:
 
 def qualified_apls_mart(src: Sources) -> DataFrame:
     """Applications of active public requisitions with source, steps and durations."""
-    apps = (applications_in_scope(src.application, src.opening)
+    # Requisition-level facts in one opening-keyed table: the scope (active,
+    # public) and the first requisition-level approval.  Joining it inner
+    # applies the scope and attaches the approval with one shuffle of the
+    # applications by opening_id (AQE splits the evergreen requisition).
+    req_approval = requisition_level_first_status(src.open_state_hist, APPROVED_OPENING_STATUS,
+                                                  "req_approved_at")
+    openings = active_public_openings(src.opening).join(req_approval, "opening_id", "left")
+    apps = (src.application
             .select("app_id", "opening_id", "applicant_id", "source_id", "step_id",
                     json_field_number(F.col("app_meta_data"), LAST_STEP_FIELD).alias("last_step_id"),
-                    "created_date", "offer_released_date", "offer_acceptance_date", "joined_date"))
+                    "created_date", "offer_released_date", "offer_acceptance_date", "joined_date")
+            .where(F.col("last_step_id").isNotNull())
+            .join(openings, "opening_id", "inner"))
     # Per-application aggregates of the repeating children, one row per app_id.
     qualified = latest_qualifying_change(src.application_state_history)
     marks = evaluation_marks(src.evaluation)
     positions = positions_by_application(src.req_positions)
     genders = greatest_gender(src.applicant_attributes)
-    req_approval = requisition_level_first_status(src.open_state_hist, APPROVED_OPENING_STATUS,
-                                                  "req_approved_at")
-    steps = src.step_status
-    rows = (apps.where(F.col("last_step_id").isNotNull())
-            .join(source_categories(src.lookup_codes), "source_id", "inner")
+    steps = src.small("step_status")
+    rows = (apps
+            .join(src.small_derived(source_categories(src.small("lookup_codes")), "lookup_codes"),
+                  "source_id", "inner")
             .join(status_names(steps, "step_id", "current_step_name"), "step_id", "inner")
             .join(status_names(steps, "last_step_id", "last_step_name")
                   .withColumn("last_step_id", F.col("last_step_id").cast("long")),
                   "last_step_id", "inner")
-            .join(genders, "applicant_id", "inner")
             .join(qualified, "app_id", "left")
             .join(marks, "app_id", "left")
             .join(positions, "app_id", "left")
-            .join(req_approval, "opening_id", "left"))
+            .join(genders, "applicant_id", "inner"))
     shaped = rows.select(
         F.col("opening_id").alias("rid"), "pid", F.col("app_id").alias("apl_id"), "src", "src_cat",
         "last_step_name", "current_step_name", day_of(F.col("joined_date")).alias("joining_date"),
@@ -169,7 +177,7 @@ def qualified_apls_mart(src: Sources) -> DataFrame:
 def rejected_apls_mart(src: Sources) -> DataFrame:
     """Rejected applications of public requisitions with one exit's step, code and reason."""
     exits = (src.application_exit
-             .join(status_names(src.step_status, "from_step", "from_step_name"), "from_step", "inner")
+             .join(status_names(src.small("step_status"), "from_step", "from_step_name"), "from_step", "inner")
              .groupBy("application_id")
              .agg(F.max(F.struct("from_step_name", "exit_code", "exit_reason_category")).alias("exit")))
     rows = (rejections_in_scope(src.application, src.opening)
@@ -206,7 +214,7 @@ def shape_nps(evaluations: DataFrame, application: DataFrame, step_status: DataF
 def nps_mart(src: Sources) -> DataFrame:
     """Evaluations under active public requisitions with the survey answer."""
     evaluations = evaluations_in_scope(src.evaluation, src.application, src.opening)
-    return shape_nps(evaluations, src.application, src.step_status)
+    return shape_nps(evaluations, src.application, src.small("step_status"))
 
 
 MART_PLANS = {

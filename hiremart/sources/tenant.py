@@ -13,6 +13,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremart.sources.schemas import SOURCE_SCHEMAS
 
@@ -114,19 +115,49 @@ class SourceTenant(Tenant):
         return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(self.table_path(table))
 
 
+# Code lists broadcast to every task only when they hold at most this many rows.
+BROADCAST_MAX_ROWS = 100_000
+
+
 class Sources:
     """Lazy accessor for the source tables of one tenant.
 
     ``Sources(spark, root).application`` is a DataFrame with the declared
     schema.  Reading is lazy; only columns a plan uses are scanned.
+    ``small(name)`` is the same table marked for broadcast after its row
+    count was checked against ``BROADCAST_MAX_ROWS``; a larger table is
+    returned unmarked and joins by shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str, validate: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, validate: tuple[str, ...] = (),
+                 broadcast_max_rows: int = BROADCAST_MAX_ROWS):
         self.spark = spark
         self.tenant = SourceTenant.at(root)
         if validate:
             self.tenant.require_tables(spark, validate)
+        self.broadcast_max_rows = broadcast_max_rows
         self._cache: dict[str, DataFrame] = {}
+        self._small: dict[str, DataFrame] = {}
+
+    def is_small(self, name: str) -> bool:
+        """Whether ``name`` holds at most ``broadcast_max_rows`` rows (checked once)."""
+        if name not in self._small:
+            table = self.table(name)
+            rows = table.limit(self.broadcast_max_rows + 1).count()
+            self._small[name] = F.broadcast(table) if rows <= self.broadcast_max_rows else table
+        return self._small[name] is not self._cache[name]
+
+    def small(self, name: str) -> DataFrame:
+        self.is_small(name)
+        return self._small[name]
+
+    def small_derived(self, df: DataFrame, *tables: str) -> DataFrame:
+        """Broadcast ``df``, derived from ``tables`` alone, when all of them are small.
+
+        A lookup built by filtering and joining checked code lists is no larger
+        than their checked sizes allow.
+        """
+        return F.broadcast(df) if all(self.is_small(t) for t in tables) else df
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
