@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.functions.jsonmeta import json_field_number
+from hiremart.functions.jsonmeta import with_json_field
 from hiremart.functions.text import full_name
 from hiremart.operators import durations, history, lookups, scope
 from hiremart.operators.batches import assign_key_batches as rank_into_batches
@@ -125,9 +125,8 @@ def application_last_step(spark: SparkSession, root: str) -> DataFrame:
     src = sources(spark, root, "application", "step_status")
     steps = src.step_status.select(F.col("status_id").cast("long").alias("last_step_id"),
                                    F.col("status_name").alias("last_step_name"))
-    return (src.application
-            .select("app_id", json_field_number(F.col("app_meta_data"), LAST_STEP_FIELD)
-                    .alias("last_step_id"))
+    return (with_json_field(src.application.select("app_id", "app_meta_data"), "app_meta_data",
+                            LAST_STEP_FIELD, None, "last_step_id")
             .where(F.col("last_step_id").isNotNull())
             .join(steps, "last_step_id", "inner")
             .select("app_id", "last_step_id", "last_step_name"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.functions.jsonmeta import META_MALFORMED, json_field_number, json_field_status
+from hiremart.functions.jsonmeta import META_MALFORMED, with_json_field
 from hiremart.operators.conform import conform, contract
 from hiremart.plans.marts import LAST_STEP_FIELD
 from hiremart.session import new_run_dir
@@ -28,9 +28,9 @@ HISTORY_SCHEMA = ("app_id bigint, from_step int, to_step int, state_change_date
 
 def classify_applications(application: DataFrame) -> DataFrame:
     """(app_id, meta_status, last_step_reached) for every application row."""
-    meta = F.col("app_meta_data")
-    return application.select("app_id", json_field_status(meta, LAST_STEP_FIELD).alias("meta_status"),
-                              json_field_number(meta, LAST_STEP_FIELD).alias("last_step_reached"))
+    rows = with_json_field(application.select("app_id", "app_meta_data"), "app_meta_data", LAST_STEP_FIELD,
+                           "meta_status", "last_step_reached")
+    return rows.select("app_id", "meta_status", "last_step_reached")
 
 
 def land_applications(spark: SparkSession, root: str, out_dir: str) -> tuple[str, str]:

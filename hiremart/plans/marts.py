@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremart.functions.jsonmeta import json_field_number
+from hiremart.functions.jsonmeta import with_json_field
 from hiremart.functions.timecalc import clamped_millis_between, day_of
 from hiremart.operators.conform import Contract, conform, contract
 from hiremart.operators.durations import ttj_column, ttob_column
@@ -139,10 +139,11 @@ def qualified_apls_mart(src: Sources) -> DataFrame:
     req_approval = requisition_level_first_status(src.open_state_hist, APPROVED_OPENING_STATUS,
                                                   "req_approved_at")
     openings = active_public_openings(src.opening).join(req_approval, "opening_id", "left")
-    apps = (src.application
-            .select("app_id", "opening_id", "applicant_id", "source_id", "step_id",
-                    json_field_number(F.col("app_meta_data"), LAST_STEP_FIELD).alias("last_step_id"),
-                    "created_date", "offer_released_date", "offer_acceptance_date", "joined_date")
+    apps = (with_json_field(src.application.select(
+                "app_id", "opening_id", "applicant_id", "source_id", "step_id", "app_meta_data",
+                "created_date", "offer_released_date", "offer_acceptance_date", "joined_date"),
+                "app_meta_data", LAST_STEP_FIELD, None, "last_step_id")
+            .drop("app_meta_data")
             .where(F.col("last_step_id").isNotNull())
             .join(openings, "opening_id", "inner"))
     # Per-application aggregates of the repeating children, one row per app_id.

@@ -124,3 +124,10 @@ def test_int_coercion_truncates_numbers_and_rejects_text(spark):
 def test_unknown_type_tag_is_rejected(spark):
     with pytest.raises(ValueError):
         coerce(F.lit(1), "decimal")
+
+
+def test_json_helper_matches_column_functions(spark):
+    from hiremart.functions.jsonmeta import with_json_field
+    df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(JSON_CASES)], "i int, t string")
+    got = with_json_field(df, "t", "lastStepReached", "status", "number").orderBy("i").collect()
+    assert [(r["status"], r["number"]) for r in got] == [(s, n) for _, s, n in JSON_CASES]
