@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators import scope
-from hiremart.plans.marts import CONTRACTS, MART_PLANS, MART_SOURCES
+from hiremart.plans.marts import CONTRACTS, MART_PLANS, MART_SOURCES, key_range_filters
 from hiremart.sinks.versioned import VersionedTable, upsert
 from hiremart.sources.tenant import (SourceTenant, Sources, Tenant, TenantError, make_dirs,
                                      path_exists)
@@ -65,11 +65,15 @@ def selected_keys(spark: SparkSession, source_root: str, mart: str) -> DataFrame
     return _key_selector(mart, src)
 
 
-def mart_rows(spark: SparkSession, source_root: str, mart: str) -> DataFrame:
-    """The freshly computed rows of ``mart`` (a lazy plan)."""
+def mart_rows(spark: SparkSession, source_root: str, mart: str,
+              key_range: tuple[int, int] | None = None) -> DataFrame:
+    """The freshly computed rows of ``mart`` (a lazy plan), optionally for a key range only."""
     if mart not in MART_PLANS:
         raise ValueError(f"unknown mart {mart!r}")
-    return MART_PLANS[mart](Sources(spark, source_root, validate=MART_SOURCES[mart]))
+    src = Sources(spark, source_root, validate=MART_SOURCES[mart])
+    if key_range is not None:
+        src = src.restricted(key_range_filters(mart, *key_range))
+    return MART_PLANS[mart](src)
 
 
 def mart_table(spark: SparkSession, dest_root: str, mart: str) -> VersionedTable:

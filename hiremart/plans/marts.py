@@ -90,6 +90,23 @@ MART_SOURCES: dict[str, tuple[str, ...]] = {
 
 LAST_STEP_FIELD = "lastStepReached"
 
+# Per mart: the source columns holding the mart key.  Restricting all of them
+# to a key range (``key_range_filters``) yields exactly the mart rows of that
+# range, with every child table filtered at its scan.
+MART_KEY_COLUMNS: dict[str, dict[str, str]] = {
+    "position": {"req_positions": "pos_no"},
+    "qualified_apls": {"application": "app_id", "application_state_history": "app_id",
+                       "evaluation": "application_id", "req_positions": "application_id"},
+    "rejected_apls": {"application": "app_id", "application_exit": "application_id"},
+    "nps": {"evaluation": "eval_id"},
+}
+
+
+def key_range_filters(mart: str, lo: int, hi: int) -> dict:
+    """Scan predicates restricting ``mart``'s sources to keys in [lo, hi]."""
+    return {table: F.col(column).between(F.lit(lo), F.lit(hi))
+            for table, column in MART_KEY_COLUMNS[mart].items()}
+
 
 def position_mart(src: Sources) -> DataFrame:
     """Positions of active requisitions with organisation, people, steps and approvals."""

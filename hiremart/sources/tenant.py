@@ -164,6 +164,23 @@ class Sources:
             self._cache[name] = self.tenant.read(self.spark, name)
         return self._cache[name]
 
+    def restricted(self, filters: dict) -> "Sources":
+        """The same tenant with row filters applied at the scan of some tables.
+
+        ``filters`` maps a table name to a Column predicate, typically a key
+        range; plain column comparisons reach the Parquet reader as pushed
+        filters, so row groups outside the range are skipped.
+        """
+        narrowed = Sources(self.spark, self.tenant.path, broadcast_max_rows=self.broadcast_max_rows)
+        narrowed._small = self._small
+        for name in SOURCE_SCHEMAS:
+            table = self.table(name)
+            narrowed._cache[name] = table.where(filters[name]) if name in filters else table
+        for name in list(self._small):
+            if name in filters:
+                del narrowed._small[name]
+        return narrowed
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:
             return self.table(name)

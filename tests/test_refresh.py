@@ -104,3 +104,16 @@ def test_batched_load_resumes_and_matches_clean_refresh(spark, data_dir, tmp_pat
     assert all(s == 500 for s in sizes[:-1]) and 0 < sizes[-1] <= 500
     assert audit.agg(F.sum("rows_loaded")).first()[0] == len(clean)
     assert {r["status"] for r in audit.collect()} == {"Success"}
+
+
+@pytest.mark.parametrize("mart,key", [("qualified_apls", "apl_id"), ("rejected_apls", "apl_id"),
+                                      ("nps", "eval_id"), ("position", "pid")])
+def test_key_range_restriction_equals_filtering_the_whole_mart(spark, data_dir, mart, key):
+    from hiremart.jobs.refresh import mart_rows
+    root = os.path.join(data_dir, "odd")
+    whole = mart_rows(spark, root, mart)
+    bounds = whole.agg(F.min(key), F.max(key)).first()
+    lo = bounds[0] + (bounds[1] - bounds[0]) // 3
+    hi = bounds[0] + 2 * (bounds[1] - bounds[0]) // 3
+    narrowed = mart_rows(spark, root, mart, key_range=(lo, hi))
+    assert _rows(narrowed) == _rows(whole.where(F.col(key).between(lo, hi)))
