@@ -17,12 +17,16 @@ from pyspark.sql import SparkSession
 # Settings every job relies on.  AQE re-plans joins from measured shuffle
 # sizes (runtime broadcast below the threshold, skewed partitions split), so
 # the one evergreen requisition holding a tenth of all applications does not
-# end up in a single task.
+# end up in a single task.  Streaming state (every distinct transition key of
+# the de-duplicating stream) lives in RocksDB on local disk, checkpointed to
+# the shared folder, instead of on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
