@@ -61,13 +61,22 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
 
 
-def whole_hours_between(start: Column, end: Column) -> Column:
-    """Whole hours from ``start`` to ``end``, rounded toward zero."""
+def _whole_units_toward_zero(start: Column, end: Column, unit_micros: int) -> Column:
     micros = micros_between(start, end)
-    size = F.lit(3600000000)
+    size = F.lit(unit_micros)
     magnitude = F.abs(micros)
-    hours = ((magnitude - F.pmod(magnitude, size)).cast("decimal(30,0)") / size).cast("long")
-    return F.when(micros >= 0, hours).otherwise(-hours)
+    units = ((magnitude - F.pmod(magnitude, size)).cast("decimal(30,0)") / size).cast("long")
+    return F.when(micros >= 0, units).otherwise(-units)
+
+
+def whole_hours_between(start: Column, end: Column) -> Column:
+    """Whole hours from ``start`` to ``end``, rounded toward zero."""
+    return _whole_units_toward_zero(start, end, 3600000000)
+
+
+def whole_days_toward_zero(start: Column, end: Column) -> Column:
+    """Whole days from ``start`` to ``end``, rounded toward zero (negative if end is first)."""
+    return _whole_units_toward_zero(start, end, 86400000000)
 
 
 def whole_days_between(start: Column, end: Column) -> Column:

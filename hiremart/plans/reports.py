@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from hiremart.functions.text import normalised_code, normalised_label
 from hiremart.functions.timecalc import (clamped_millis_between, day_of, week_start,
-                                         whole_days_between, whole_hours_between)
+                                         whole_days_between, whole_days_toward_zero,
+                                         whole_hours_between)
 from hiremart.operators import history, lookups, scope
 from hiremart.operators.graph import reachable_pairs
 from hiremart.operators.history import (CANCELLED, COMPLETED, PENDING_OPENING_STATUS,
@@ -349,3 +350,42 @@ def step_reachability(spark: SparkSession, root: str) -> DataFrame:
     src = sources(spark, root, "application_state_history")
     pairs = reachable_pairs(src.application_state_history.select("from_step", "to_step"))
     return pairs.select("from_step", "to_step", F.col("min_hops").cast("int").alias("min_hops"))
+
+
+def requisition_time_to_first_join(spark: SparkSession, root: str) -> DataFrame:
+    """Per active public requisition with a joined hire: hires and days from approval to first join.
+
+    Hires are in-scope applications with status hired (12); the first join is
+    their earliest joined_date.  The approval is the requisition's first
+    requisition-level approval (position 0); without one, the days are NULL.
+    Days are whole days rounded toward zero, negative when the join came first.
+    """
+    src = sources(spark, root, "application", "opening", "open_state_hist")
+    hires = (scope.applications_in_scope(src.application, src.opening)
+             .where((F.col("status_id") == HIRED_APPLICATION_STATUS) & F.col("joined_date").isNotNull())
+             .groupBy("opening_id")
+             .agg(F.count(F.lit(1)).alias("hires"), F.min("joined_date").alias("first_joined_at")))
+    approvals = history.requisition_level_first_status(src.open_state_hist, APPROVED_OPENING_STATUS,
+                                                       "approved_at")
+    return (hires.join(approvals, "opening_id", "left")
+            .select("opening_id", "hires", "approved_at", "first_joined_at",
+                    whole_days_toward_zero(F.col("approved_at"), F.col("first_joined_at"))
+                    .alias("days_to_first_join")))
+
+
+def monthly_survey_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate survey per month of submission: respondents, promoters, passives, detractors, NPS.
+
+    Rows are the filled rows of the survey mart; promoters answer 9 or 10,
+    passives 7 or 8, detractors 1 to 6.
+    """
+    src = sources(spark, root, "evaluation", "application", "opening", "step_status")
+    filled = nps_mart(src).where(F.col("filled"))
+    grouped = (filled.groupBy(F.trunc("submitted_on", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("respondents"),
+                    _count_if(F.col("nps").isin(9, 10)).alias("promoters"),
+                    _count_if(F.col("nps").isin(7, 8)).alias("passives"),
+                    _count_if(F.col("nps").between(1, 6)).alias("detractors")))
+    return grouped.select("month", "respondents", "promoters", "passives", "detractors",
+                          (F.lit(100.0) * (F.col("promoters") - F.col("detractors")) / F.col("respondents"))
+                          .alias("nps_score"))
