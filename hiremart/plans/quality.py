@@ -46,47 +46,67 @@ def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
                                  .alias("repeated_rows"))
 
 
-def _reference(name: str, child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    values = (child.where(F.col(column).isNotNull())
-              .groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
-    parents = parent_keys.select(F.col(parent_keys.columns[0]).alias("_v")).distinct() \
-        .withColumn("_hit", F.lit(True))
-    joined = values.join(parents, "_v", "left")
-    return joined.agg(F.sum("_n").cast("long").alias("non_null_rows"),
-                      F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))).cast("long")
-                      .alias("dangling_rows")) \
-        .select(F.lit(name).alias("reference"), "non_null_rows", "dangling_rows")
+def _reference_values(child: DataFrame, references: list[tuple[str, str]]) -> DataFrame:
+    """(reference, value, rows) for several foreign-key columns of one child table, one scan.
+
+    The columns are unpivoted into (reference, value) pairs and counted per
+    pair, map-side first, so a value held by many rows is one partial count.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("reference"),
+                                         F.col(column).cast("long").alias("value"))
+                                for name, column in references])).alias("pair")
+    return (child.select(pairs).select("pair.reference", "pair.value")
+            .where(F.col("value").isNotNull())
+            .groupBy("reference", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def _parent_keys(parent: DataFrame, column: str, references: list[str]) -> DataFrame:
+    keys = parent.select(F.col(column).cast("long").alias("value")).distinct()
+    return keys.select(F.explode(F.array(*[F.lit(r) for r in references])).alias("reference"), "value")
 
 
 def dangling_reference_report(spark: SparkSession, root: str) -> DataFrame:
-    """Non-NULL and unmatched rows per foreign-key column."""
+    """Non-NULL and unmatched rows per foreign-key column.
+
+    Each child table is scanned once for all of its references and each
+    parent once for its keys; one join on (reference, value) matches them.
+    """
     src = sources(spark, root, "application", "evaluation", "application_exit", "req_positions",
                   "opening", "employee", "step_status", "office_location", "lookup_codes")
     codes = src.lookup_codes
-    openings = src.opening.select("opening_id")
-    steps = src.step_status.select("status_id")
-    apps = src.application.select("app_id")
-    employees = src.employee.select("employee_id")
-    source_codes = codes.where(F.col("code_set") == APPLICANT_SOURCE).select("code_id")
-    unit_codes = codes.where(F.col("code_set") == BUSINESS_UNIT).select("code_id")
-    checks = [
-        ("application.opening_id", src.application, "opening_id", openings),
-        ("application.source_id", src.application, "source_id", source_codes),
-        ("application.step_id", src.application, "step_id", steps),
-        ("evaluation.associated_step_id", src.evaluation, "associated_step_id", steps),
-        ("application_exit.from_step", src.application_exit, "from_step", steps),
-        ("evaluation.application_id", src.evaluation, "application_id", apps),
-        ("application_exit.application_id", src.application_exit, "application_id", apps),
-        ("req_positions.req_id", src.req_positions, "req_id", openings),
-        ("req_positions.location_id", src.req_positions, "location_id",
-         src.office_location.select("location_id")),
-        ("opening.hiring_manager_emp_id", src.opening, "hiring_manager_emp_id", employees),
-        ("opening.coordinator_employee_id", src.opening, "coordinator_employee_id", employees),
-        ("opening.bu_id", src.opening, "bu_id", unit_codes),
+    children = [
+        (src.application, [("application.opening_id", "opening_id"), ("application.source_id", "source_id"),
+                           ("application.step_id", "step_id")]),
+        (src.evaluation, [("evaluation.associated_step_id", "associated_step_id"),
+                          ("evaluation.application_id", "application_id")]),
+        (src.application_exit, [("application_exit.from_step", "from_step"),
+                                ("application_exit.application_id", "application_id")]),
+        (src.req_positions, [("req_positions.req_id", "req_id"), ("req_positions.location_id", "location_id")]),
+        (src.opening, [("opening.hiring_manager_emp_id", "hiring_manager_emp_id"),
+                       ("opening.coordinator_employee_id", "coordinator_employee_id"),
+                       ("opening.bu_id", "bu_id")]),
+    ]
+    parents = [
+        (src.opening, "opening_id", ["application.opening_id", "req_positions.req_id"]),
+        (codes.where(F.col("code_set") == APPLICANT_SOURCE), "code_id", ["application.source_id"]),
+        (src.step_status, "status_id", ["application.step_id", "evaluation.associated_step_id",
+                                        "application_exit.from_step"]),
+        (src.application, "app_id", ["evaluation.application_id", "application_exit.application_id"]),
+        (src.office_location, "location_id", ["req_positions.location_id"]),
+        (src.employee, "employee_id", ["opening.hiring_manager_emp_id", "opening.coordinator_employee_id"]),
+        (codes.where(F.col("code_set") == BUSINESS_UNIT), "code_id", ["opening.bu_id"]),
     ]
-    frames = [_reference(name, child, column, parent) for name, child, column, parent in checks]
-    return _union(frames).select("reference", F.coalesce("non_null_rows", F.lit(0)).alias("non_null_rows"),
-                                 F.coalesce("dangling_rows", F.lit(0)).alias("dangling_rows"))
+    values = _union([_reference_values(child, refs) for child, refs in children])
+    keys = _union([_parent_keys(parent, column, refs) for parent, column, refs in parents]) \
+        .withColumn("matched", F.lit(True))
+    counted = (values.join(keys, ["reference", "value"], "left")
+               .groupBy("reference")
+               .agg(F.sum("rows").cast("long").alias("non_null_rows"),
+                    F.sum(F.when(F.col("matched").isNull(), F.col("rows"))).cast("long").alias("dangling_rows")))
+    names = spark.createDataFrame([(name,) for _, refs in children for name, _ in refs], "reference string")
+    return (names.join(counted, "reference", "left")
+            .select("reference", F.coalesce("non_null_rows", F.lit(0)).cast("long").alias("non_null_rows"),
+                    F.coalesce("dangling_rows", F.lit(0)).cast("long").alias("dangling_rows")))
 
 
 def _coverage(name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:

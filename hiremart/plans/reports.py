@@ -252,12 +252,17 @@ def weekly_evaluation_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_path_per_application(spark: SparkSession, root: str) -> DataFrame:
-    """Ordered list of steps each application moved to, from its dated history."""
+    """Ordered list of steps each application moved to, from its dated history.
+
+    Exact repeated rows count once: each application's rows are gathered as
+    a set of whole rows (duplicates drop map-side, in the same shuffle),
+    then sorted by change date, from step and to step.
+    """
     src = sources(spark, root, "application_state_history")
-    rows = src.application_state_history.where(F.col("state_change_date").isNotNull()).distinct()
-    moves = (rows.groupBy("app_id")
-             .agg(F.array_sort(F.collect_list(F.struct("state_change_date", "from_step", "to_step")))
-                  .alias("moves")))
+    history_rows = src.application_state_history.where(F.col("state_change_date").isNotNull())
+    moves = (history_rows.groupBy("app_id")
+             .agg(F.array_sort(F.collect_set(F.struct("state_change_date", "from_step", "to_step",
+                                                      "ingested_at"))).alias("moves")))
     return moves.select("app_id", F.transform("moves", lambda m: m["to_step"]).alias("steps"),
                         F.size("moves").cast("long").alias("transitions"),
                         F.col("moves")[0]["state_change_date"].alias("first_change"),
