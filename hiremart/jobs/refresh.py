@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from hiremart.operators import scope
 from hiremart.plans.marts import CONTRACTS, MART_PLANS, MART_SOURCES, key_range_filters
+from hiremart.session import shared_dir
 from hiremart.sinks.versioned import VersionedTable, upsert
 from hiremart.sources.tenant import (SourceTenant, Sources, Tenant, TenantError, make_dirs,
                                      path_exists)
@@ -137,8 +139,9 @@ def status_frame(spark: SparkSession, results: list[MartResult]) -> DataFrame:
 
 
 def refresh_tenant(spark: SparkSession, source_root: str, dest_root: str,
-                   marts: tuple[str, ...] = MARTS, raise_on_failure: bool = True) -> DataFrame:
-    """Refresh every mart; one status row per mart, raising if any failed."""
+                   marts: tuple[str, ...] = MARTS, raise_on_failure: bool = True,
+                   parallel: int = 4) -> DataFrame:
+    """Refresh every mart (up to ``parallel`` at once); one status row per mart, raising if any failed."""
     run = run_id()
     needed = tuple(sorted({t for m in marts for t in MART_SOURCES[m]}))
     try:
@@ -156,12 +159,18 @@ def refresh_tenant(spark: SparkSession, source_root: str, dest_root: str,
         if raise_on_failure:
             raise RefreshFailed(str(exc), report) from exc
         return report
-    results = []
-    for mart in marts:
+    def attempt(mart: str) -> MartResult:
         try:
-            results.append(refresh_mart(spark, source_root, dest_root, mart, run))
+            return refresh_mart(spark, source_root, dest_root, mart, run)
         except Exception as exc:
-            results.append(MartResult(mart, None, None, FAILED, f"{type(exc).__name__}: {exc}"))
+            return MartResult(mart, None, None, FAILED, f"{type(exc).__name__}: {exc}")
+
+    # The marts are independent Spark jobs; submitting them from parallel
+    # threads lets the scheduler fill executors left idle by one mart's
+    # last tasks with another mart's work.
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(marts)))) as pool:
+        results = list(pool.map(attempt, marts))
     record_audit(spark, dest_root, run, source_root, results)
     report = status_frame(spark, results)
     failed = [r.mart for r in results if r.status != SUCCESS]
