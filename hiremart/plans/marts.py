@@ -34,8 +34,8 @@ from hiremart.operators.history import (APPROVED_OPENING_STATUS, evaluation_mark
                                         requisition_level_first_status)
 from hiremart.operators.lookups import (code_names, employee_names, source_categories,
                                         status_names)
-from hiremart.operators.scope import (active_public_openings, evaluations_in_scope,
-                                      positions_in_scope, rejections_in_scope)
+from hiremart.operators.scope import (ACTIVE_OPENING_STATUSES, active_public_openings,
+                                      evaluations_in_scope, rejections_in_scope, status_in)
 from hiremart.sources.schemas import BUSINESS_UNIT, CAREER_STREAM, JOB_LEVEL
 from hiremart.sources.tenant import Sources
 
@@ -109,35 +109,42 @@ def key_range_filters(mart: str, lo: int, hi: int) -> dict:
 
 
 def position_mart(src: Sources) -> DataFrame:
-    """Positions of active requisitions with organisation, people, steps and approvals."""
-    opening = src.opening
-    positions = positions_in_scope(src.req_positions, opening)
-    openings = opening.select("opening_id", "status_id", "bu_id", "jl_id", "cr_stream_id",
-                              "hiring_manager_emp_id", "coordinator_employee_id",
-                              "employment_type", "skill_family")
+    """Positions of active requisitions with organisation, people, steps and approvals.
+
+    Everything that depends only on the requisition (organisation names,
+    both people, current step, first approval) is joined at requisition
+    level first; positions then meet that table once, by requisition, and
+    the position-level lookups (office, position step, position approval).
+    """
     codes = src.small("lookup_codes")
     steps = src.small("step_status")
     office = src.small("office_location").select("location_id", "location_group",
                                                  F.col("office").alias("location"))
-    req_approval = (opening_first_approval(src.open_state_hist)
-                    .select(F.col("opening_id").alias("req_id"), "req_approved_on"))
+    req_approval = opening_first_approval(src.open_state_hist).select("opening_id", "req_approved_on")
     pos_approval = (position_first_approval(src.open_state_hist)
                     .select(F.col("opening_id").alias("req_id"), F.col("position_id").alias("pos_no"),
                             "pos_approved_on"))
-    rows = (positions.select("pos_no", "req_id", "location_id", "approved_status", "archival_reason")
-            .join(openings.withColumnRenamed("opening_id", "req_id"), "req_id", "inner")
-            .join(code_names(codes, BUSINESS_UNIT, "bu_id", "org_unit_name"), "bu_id", "inner")
+    requisitions = (src.opening.where(status_in("status_id", ACTIVE_OPENING_STATUSES))
+                    .select("opening_id", "status_id", "bu_id", "jl_id", "cr_stream_id",
+                            "hiring_manager_emp_id", "coordinator_employee_id", "employment_type",
+                            "skill_family")
+                    .join(code_names(codes, BUSINESS_UNIT, "bu_id", "org_unit_name"), "bu_id", "inner")
+                    .join(code_names(codes, JOB_LEVEL, "jl_id", "jl_name"), "jl_id", "inner")
+                    .join(code_names(codes, CAREER_STREAM, "cr_stream_id", "cs_name"), "cr_stream_id", "inner")
+                    .join(employee_names(src.employee, "hiring_manager_emp_id", "hm_name"),
+                          "hiring_manager_emp_id", "inner")
+                    .join(employee_names(src.employee, "coordinator_employee_id", "ta_spoc_name"),
+                          "coordinator_employee_id", "inner")
+                    .join(status_names(steps, "status_id", "req_current_step"), "status_id", "inner")
+                    .join(req_approval, "opening_id", "left")
+                    .select(F.col("opening_id").alias("req_id"), "org_unit_name", "employment_type",
+                            "jl_name", "cs_name", "skill_family", "hm_name", "ta_spoc_name",
+                            "req_current_step", "req_approved_on"))
+    # The inner join with active requisitions is also the position scope.
+    rows = (src.req_positions.select("pos_no", "req_id", "location_id", "approved_status", "archival_reason")
+            .join(requisitions, "req_id", "inner")
             .join(office, "location_id", "inner")
-            .join(code_names(codes, JOB_LEVEL, "jl_id", "jl_name"), "jl_id", "inner")
-            .join(code_names(codes, CAREER_STREAM, "cr_stream_id", "cs_name"), "cr_stream_id", "inner")
-            .join(employee_names(src.employee, "hiring_manager_emp_id", "hm_name"),
-                  "hiring_manager_emp_id", "inner")
-            .join(employee_names(src.employee, "coordinator_employee_id", "ta_spoc_name"),
-                  "coordinator_employee_id", "inner")
-            .join(status_names(steps, "status_id", "req_current_step"), "status_id", "inner")
-            .join(status_names(steps, "approved_status", "pos_current_step"),
-                  "approved_status", "inner")
-            .join(req_approval, "req_id", "left")
+            .join(status_names(steps, "approved_status", "pos_current_step"), "approved_status", "inner")
             .join(pos_approval, ["req_id", "pos_no"], "left"))
     shaped = rows.select(F.col("pos_no").alias("pid"), F.col("req_id").alias("rid"), "org_unit_name",
                          "location_group", "location", "employment_type", "jl_name", "cs_name",
