@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.functions.timecalc import day_of
+from hiremart.operators.dedupe import keep_greatest
 from hiremart.operators.history import is_qualifying
 from hiremart.operators.scope import evaluations_in_scope
 from hiremart.plans.marts import CONTRACTS, shape_nps
@@ -123,7 +124,10 @@ def run_nps_upsert(spark: SparkSession, landing: str, source_root: str, out_dir:
     table = VersionedTable(spark, f"{out_dir}/nps", CONTRACTS["nps"].ddl())
 
     def shape(batch: DataFrame) -> DataFrame:
-        scoped = evaluations_in_scope(batch, src.application, src.opening)
+        # A re-delivered evaluation may arrive twice in one micro-batch: keep
+        # its latest arrival so the upsert sees each eval_id once.
+        latest = keep_greatest(batch, ["eval_id"], ["ingested_at"])
+        scoped = evaluations_in_scope(latest, src.application, src.opening)
         return shape_nps(scoped, src.application, src.step_status)
 
     stream = arrival_stream(spark, landing, "evaluation", files_per_trigger)

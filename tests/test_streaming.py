@@ -55,3 +55,15 @@ def test_nps_stream_ends_like_the_batch_mart(spark, data_dir, tmp_path):
     _land(spark, evaluation, landing, 2, 4, parts=4)
     result = run_nps_upsert(spark, landing, root, out, 1)
     assert _rows(result) == _rows(nps_mart(sources(spark, root)))
+
+
+def test_redelivered_evaluations_keep_one_row(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    evaluation = spark.read.schema(SOURCE_SCHEMAS["evaluation"]).parquet(os.path.join(root, "evaluation.parquet"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    # Every evaluation delivered twice in the same file, the copy arriving later.
+    copies = evaluation.unionByName(evaluation.withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 1 HOUR")))
+    copies.coalesce(1).write.parquet(os.path.join(landing, "c0000"))
+    result = run_nps_upsert(spark, landing, root, out, 1)
+    assert result.count() == result.select("eval_id").distinct().count()
+    assert _rows(result) == _rows(nps_mart(sources(spark, root)))
