@@ -24,8 +24,9 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hiremart.sources.tenant import list_dir, path_exists, write_text
+from hiremart.sources.tenant import list_dir, path_exists, read_text, write_text
 
 COMMITTED = "_COMMITTED"
 _VERSION = re.compile(r"^v(\d{8})$")
@@ -64,15 +65,31 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.version_path(number))
 
-    def publish(self, df: DataFrame) -> int:
-        """Write ``df`` as a new version and mark it committed once the write succeeded."""
+    def publish(self, df: DataFrame, notes: dict[str, str] | None = None) -> int:
+        """Write ``df`` as a new version and mark it committed once the write succeeded.
+
+        ``notes`` are small marker files written into the version before it is
+        committed, so they become visible together with its rows.
+        """
         numbers = self._numbers()
         number = (numbers[-1] + 1) if numbers else 1
         target = self.version_path(number)
         df.write.mode("errorifexists").parquet(target)
+        for name, text in (notes or {}).items():
+            write_text(self.spark, f"{target}/{name}", text)
         write_text(self.spark, f"{target}/{COMMITTED}", "")
         return number
 
+    def note(self, name: str, version: int | None = None) -> str | None:
+        """A marker file of a committed version (the current one by default)."""
+        number = self.current() if version is None else version
+        if number is None:
+            return None
+        path = f"{self.version_path(number)}/{name}"
+        if not path_exists(self.spark, path):
+            return None
+        return read_text(self.spark, path)
+
 
 def merge_by_key(current: DataFrame | None, incoming: DataFrame, key: str) -> DataFrame:
     """Current rows whose key is not incoming, plus every incoming row."""
@@ -82,6 +99,72 @@ def merge_by_key(current: DataFrame | None, incoming: DataFrame, key: str) -> Da
     return kept.unionByName(incoming.select(*current.columns))
 
 
-def upsert(table: VersionedTable, incoming: DataFrame, key: str) -> int:
+def upsert(table: VersionedTable, incoming: DataFrame, key: str,
+           notes: dict[str, str] | None = None) -> int:
     """Publish ``current`` upserted with ``incoming`` as a new version; returns its number."""
-    return table.publish(merge_by_key(table.read(), incoming, key))
+    return table.publish(merge_by_key(table.read(), incoming, key), notes)
+
+
+CHANGES_THROUGH = "_CHANGES_THROUGH"
+_EPOCH_COLUMN = "__epoch"
+_EPOCH = re.compile(r"^e(\d{12})$")
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """Keyed rows appended per micro-batch, folded into a versioned table on compaction.
+
+    ``append`` writes one micro-batch under ``<table>/_changes/e<epoch>``
+    (overwriting on replay, so a re-run batch is written once).  ``compact``
+    keeps the latest row per key over the pending epochs and upserts them
+    into the table as one new version, recording the last folded epoch in
+    that version; epochs at or below it are never applied twice.  Appending
+    costs the size of the batch; only compaction rewrites the table, at a
+    cadence the caller chooses.
+    """
+
+    table: VersionedTable
+    key: str
+
+    @property
+    def path(self) -> str:
+        return f"{self.table.path}/_changes"
+
+    def epoch_path(self, epoch: int) -> str:
+        return f"{self.path}/e{epoch:012d}"
+
+    def append(self, rows: DataFrame, epoch: int) -> None:
+        target = self.epoch_path(epoch)
+        rows.withColumn(_EPOCH_COLUMN, F.lit(epoch).cast("long")).write.mode("overwrite").parquet(target)
+        write_text(self.spark, f"{target}/{COMMITTED}", "")
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.table.spark
+
+    def folded_through(self) -> int:
+        text = self.table.note(CHANGES_THROUGH)
+        return int(text) if text else -1
+
+    def pending(self) -> list[int]:
+        done = self.folded_through()
+        epochs = [int(m.group(1)) for m in map(_EPOCH.match, list_dir(self.spark, self.path)) if m]
+        return sorted(e for e in epochs if e > done
+                      and path_exists(self.spark, f"{self.epoch_path(e)}/{COMMITTED}"))
+
+    def compact(self) -> int | None:
+        """Fold pending epochs into a new table version; returns it, or None if nothing was pending."""
+        epochs = self.pending()
+        if not epochs:
+            return None
+        reader = self.spark.read
+        if self.table.schema:
+            reader = reader.schema(f"{self.table.schema}, {_EPOCH_COLUMN} bigint")
+        changes = reader.parquet(*[self.epoch_path(e) for e in epochs])
+        values = [c for c in changes.columns if c not in (self.key, _EPOCH_COLUMN)]
+        # The latest epoch wins; within one epoch the greatest row, so the fold is deterministic.
+        order = F.struct(F.col(_EPOCH_COLUMN), *[F.col(c) for c in values])
+        latest = (changes.groupBy(self.key)
+                  .agg(F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("__row"))
+                  .select(self.key, *[F.col(f"__row.{c}").alias(c) for c in values]))
+        return upsert(self.table, latest, self.key, {CHANGES_THROUGH: str(epochs[-1])})

@@ -7,11 +7,14 @@ lives in a checkpoint folder under the shared folder, so a stopped query
 restarted on the same checkpoint continues where it left off: processed
 files are never read again and state is restored.
 
-Results are kept current in versioned tables (``hiremart.sinks.versioned``):
-every micro-batch's updated rows are upserted by key inside ``foreachBatch``.
-An upsert is idempotent, so a micro-batch replayed after a failure leaves
-the same table, which gives exactly-once results on top of the
-at-least-once batch delivery.
+Results are kept in versioned tables (``hiremart.sinks.versioned``).  Inside
+``foreachBatch`` every micro-batch's updated rows are appended to the table's
+change log under the batch's epoch (a replayed epoch overwrites its own
+folder), and every ``compact_every`` batches, and once the stream has drained,
+the pending changes are folded into a new table version by key: the latest
+row per key wins.  A micro-batch therefore costs the size of the batch, not
+of the table, and replays after a failure change nothing, which gives
+exactly-once results on top of the at-least-once batch delivery.
 
 * ``qualifying_transitions_daily`` - distinct 701->702 transitions per day;
   exact duplicates count once whenever they arrive (dedup state keeps every
@@ -34,7 +37,7 @@ from hiremart.operators.dedupe import keep_greatest
 from hiremart.operators.history import is_qualifying
 from hiremart.operators.scope import evaluations_in_scope
 from hiremart.plans.marts import CONTRACTS, shape_nps
-from hiremart.sinks.versioned import VersionedTable, upsert
+from hiremart.sinks.versioned import ChangeLog, VersionedTable
 from hiremart.sources.schemas import SOURCE_SCHEMAS
 from hiremart.sources.tenant import Sources
 
@@ -70,26 +73,30 @@ def late_arrivals_daily(history: DataFrame, late_after_hours: int = 24) -> DataF
                  F.count(F.when(F.col("state_change_date").isNull(), F.lit(1))).alias("undated")))
 
 
-def _upsert_batches(table: VersionedTable, key: str,
+def _append_batches(log: ChangeLog, compact_every: int,
                     shape: Callable[[DataFrame], DataFrame] | None = None):
-    def apply(batch: DataFrame, _epoch: int) -> None:
-        rows = shape(batch) if shape else batch
-        upsert(table, rows, key)
+    def apply(batch: DataFrame, epoch: int) -> None:
+        log.append(shape(batch) if shape else batch, epoch)
+        if (epoch + 1) % compact_every == 0:
+            log.compact()
     return apply
 
 
 def run_until_drained(stream: DataFrame, table: VersionedTable, key: str, checkpoint: str,
                       output_mode: str = "update",
-                      shape: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Process everything available now, upserting each micro-batch into ``table``."""
+                      shape: Callable[[DataFrame], DataFrame] | None = None,
+                      compact_every: int = 8) -> None:
+    """Process everything available now into ``table`` by ``key``, then fold pending changes."""
+    log = ChangeLog(table, key)
     query = (stream.writeStream.outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_upsert_batches(table, key, shape))
+             .foreachBatch(_append_batches(log, max(1, compact_every), shape))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    log.compact()
 
 
 def read_table(spark: SparkSession, table: VersionedTable) -> DataFrame:

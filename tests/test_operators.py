@@ -97,3 +97,18 @@ def test_jdbc_merge_statements_quote_names():
     assert search_path_statement("tenant_a") == 'SET search_path TO "tenant_a"'
     with pytest.raises(ValueError):
         quote_identifier("x; drop table y")
+
+
+def test_change_log_folds_latest_rows_once(spark, tmp_path):
+    from hiremart.sinks.versioned import ChangeLog
+    table = VersionedTable(spark, str(tmp_path / "t"), "k int, v string")
+    table.publish(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"))
+    log = ChangeLog(table, "k")
+    log.append(spark.createDataFrame([(2, "x"), (3, "y")], "k int, v string"), 0)
+    log.append(spark.createDataFrame([(3, None)], "k int, v string"), 1)
+    log.append(spark.createDataFrame([(3, None)], "k int, v string"), 1)   # a replayed epoch
+    assert log.compact() == 2 and log.compact() is None
+    assert _rows(table.read(), "k") == [(1, "a"), (2, "x"), (3, None)]
+    log.append(spark.createDataFrame([(1, "z")], "k int, v string"), 2)
+    log.compact()
+    assert _rows(table.read(), "k") == [(1, "z"), (2, "x"), (3, None)] and log.folded_through() == 2
