@@ -90,3 +90,13 @@ def keys_rejected(application: DataFrame, opening: DataFrame) -> DataFrame:
 
 def keys_evaluations(evaluation: DataFrame, application: DataFrame, opening: DataFrame) -> DataFrame:
     return evaluations_in_scope(evaluation, application, opening).select("eval_id")
+
+
+def extract_by_keys(detail: DataFrame, keys: DataFrame, column: str, key: str | None = None) -> DataFrame:
+    """Rows of ``detail`` whose ``column`` is one of the selected keys.
+
+    A semi join: a key listed twice does not repeat rows, and the key
+    table's columns never travel with the detail rows.
+    """
+    selected = keys.select(F.col(key or keys.columns[0]).alias(column))
+    return detail.join(selected, column, "left_semi")

@@ -112,3 +112,10 @@ def test_change_log_folds_latest_rows_once(spark, tmp_path):
     log.append(spark.createDataFrame([(1, "z")], "k int, v string"), 2)
     log.compact()
     assert _rows(table.read(), "k") == [(1, "z"), (2, "x"), (3, None)] and log.folded_through() == 2
+
+
+def test_extract_by_keys_never_repeats_rows(spark):
+    from hiremart.operators.scope import extract_by_keys
+    detail = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "k int, v string")
+    keys = spark.createDataFrame([(2,), (2,), (3,), (9,)], "id int")
+    assert _rows(extract_by_keys(detail, keys, "k", "id"), "k", "v") == [(2, "b"), (2, "c"), (3, "d")]
