@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.text import normalised_label
 from hiremart.functions.timecalc import micros_between
 from hiremart.operators import lookups
+from hiremart.session import shared_dir
 from hiremart.sources.schemas import BUSINESS_UNIT, JOB_LEVEL
 from hiremart.sources.tenant import Sources, sources
 
@@ -111,6 +112,9 @@ def held_out_quality(examples: DataFrame, seed: int = 17, test_share: float = 0.
 def predict_offer_acceptance(spark: SparkSession, root: str) -> DataFrame:
     """Train on decided offers of the tenant and score its open offers."""
     src = sources(spark, root, "application", "opening", "evaluation", "lookup_codes")
-    examples = offer_features(src).cache()
+    shared_dir(spark)
+    # Materialised once in the shared folder: training passes and scoring
+    # read it instead of recomputing the feature joins.
+    examples = offer_features(src).checkpoint()
     model = train(examples)
     return score(model, examples.where(F.col("is_open")))
