@@ -12,7 +12,7 @@ still in progress.  Features are built with DataFrame aggregates:
 * interviews: number of evaluations, mean survey answer (and whether any).
 
 A Spark ML pipeline (index, one-hot encode, assemble, logistic regression)
-trains on the cluster; nothing is collected.  ``acceptance_scores`` returns
+trains on the cluster; nothing is collected.  ``predict_offer_acceptance`` returns
 one row per open offer with the predicted probability of acceptance.
 """
 
