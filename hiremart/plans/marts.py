@@ -35,7 +35,7 @@ from hiremart.operators.history import (APPROVED_OPENING_STATUS, evaluation_mark
 from hiremart.operators.lookups import (code_names, employee_names, source_categories,
                                         status_names)
 from hiremart.operators.scope import (ACTIVE_OPENING_STATUSES, active_public_openings,
-                                      evaluations_in_scope, rejections_in_scope, status_in)
+                                      applications_in_scope, rejections_in_scope, status_in)
 from hiremart.sources.schemas import BUSINESS_UNIT, CAREER_STREAM, JOB_LEVEL
 from hiremart.sources.tenant import Sources
 
@@ -237,9 +237,13 @@ def shape_nps(evaluations: DataFrame, application: DataFrame, step_status: DataF
 
 
 def nps_mart(src: Sources) -> DataFrame:
-    """Evaluations under active public requisitions with the survey answer."""
-    evaluations = evaluations_in_scope(src.evaluation, src.application, src.opening)
-    return shape_nps(evaluations, src.application, src.small("step_status"))
+    """Evaluations under active public requisitions with the survey answer.
+
+    Joining evaluations to the in-scope applications both applies the scope
+    and attaches the requisition, in one join (application ids are unique).
+    """
+    scoped_apps = applications_in_scope(src.application, src.opening)
+    return shape_nps(src.evaluation, scoped_apps, src.small("step_status"))
 
 
 MART_PLANS = {

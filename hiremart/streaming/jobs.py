@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from hiremart.functions.timecalc import day_of
 from hiremart.operators.dedupe import keep_greatest
 from hiremart.operators.history import is_qualifying
-from hiremart.operators.scope import evaluations_in_scope
+from hiremart.operators.scope import applications_in_scope
 from hiremart.plans.marts import CONTRACTS, shape_nps
 from hiremart.sinks.versioned import ChangeLog, VersionedTable
 from hiremart.sources.schemas import SOURCE_SCHEMAS
@@ -134,8 +134,7 @@ def run_nps_upsert(spark: SparkSession, landing: str, source_root: str, out_dir:
         # A re-delivered evaluation may arrive twice in one micro-batch: keep
         # its latest arrival so the upsert sees each eval_id once.
         latest = keep_greatest(batch, ["eval_id"], ["ingested_at"])
-        scoped = evaluations_in_scope(latest, src.application, src.opening)
-        return shape_nps(scoped, src.application, src.step_status)
+        return shape_nps(latest, applications_in_scope(src.application, src.opening), src.step_status)
 
     stream = arrival_stream(spark, landing, "evaluation", files_per_trigger)
     run_until_drained(stream, table, "eval_id", f"{out_dir}/_checkpoints/nps", "append", shape)
