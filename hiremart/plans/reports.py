@@ -394,3 +394,54 @@ def monthly_survey_scores(spark: SparkSession, root: str) -> DataFrame:
     return grouped.select("month", "respondents", "promoters", "passives", "detractors",
                           (F.lit(100.0) * (F.col("promoters") - F.col("detractors")) / F.col("respondents"))
                           .alias("nps_score"))
+
+
+def coordinator_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per coordinator of active requisitions: requisitions, open positions, in-progress applications.
+
+    Requisitions are active (status 3, 4 or 5) with a coordinator that exists
+    in the employee table; open positions have no closure reason; in-progress
+    applications have status 11.  Counts are per requisition first, so the
+    evergreen requisition is one row before the coordinator join.
+    """
+    src = sources(spark, root, "opening", "req_positions", "application", "employee")
+    requisitions = (src.opening.where(scope.status_in("status_id", scope.ACTIVE_OPENING_STATUSES)
+                                      & F.col("coordinator_employee_id").isNotNull())
+                    .select("opening_id", F.col("coordinator_employee_id").alias("employee_id")))
+    positions = (src.req_positions.where(F.col("archival_reason").isNull())
+                 .groupBy(F.col("req_id").alias("opening_id")).agg(F.count(F.lit(1)).alias("open_positions")))
+    applications = (src.application.where(F.col("status_id") == IN_PROGRESS_APPLICATION_STATUS)
+                    .groupBy("opening_id").agg(F.count(F.lit(1)).alias("in_progress")))
+    people = lookups.employee_names(src.employee, "employee_id", "coordinator_name")
+    return (requisitions.join(positions, "opening_id", "left").join(applications, "opening_id", "left")
+            .join(people, "employee_id", "inner")
+            .groupBy("employee_id", "coordinator_name")
+            .agg(F.count(F.lit(1)).alias("requisitions"),
+                 F.coalesce(F.sum("open_positions"), F.lit(0)).cast("long").alias("open_positions"),
+                 F.coalesce(F.sum("in_progress"), F.lit(0)).cast("long").alias("in_progress_applications")))
+
+
+def time_in_step(spark: SparkSession, root: str) -> DataFrame:
+    """Per workflow step: entries, exits and mean hours spent before the next transition.
+
+    Each dated history row (exact repeats once) enters its ``to_step`` at its
+    change date; the application's next row, ordered by date, from step,
+    to step and arrival, leaves it.  The window is partitioned by
+    application, whose history is small, never by step.
+    """
+    src = sources(spark, root, "application_state_history")
+    columns = ["app_id", "state_change_date", "from_step", "to_step", "ingested_at"]
+    # One shuffle by application serves both windows: the exact-copy window is
+    # keyed by a superset of app_id, the ordering window by app_id itself.
+    rows = (src.application_state_history.where(F.col("state_change_date").isNotNull())
+            .select(*columns).repartition("app_id"))
+    copies = Window.partitionBy(*columns).orderBy("app_id")
+    distinct_rows = rows.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
+    order = Window.partitionBy("app_id").orderBy("state_change_date", "from_step", "to_step", "ingested_at")
+    stays = distinct_rows.select("to_step", "state_change_date",
+                                 F.lead("state_change_date").over(order).alias("left_at"))
+    millis = clamped_millis_between(F.col("state_change_date"), F.col("left_at"))
+    return (stays.groupBy(F.col("to_step").alias("step"))
+            .agg(F.count(F.lit(1)).alias("entries"),
+                 F.count("left_at").alias("exits"),
+                 (F.avg(F.when(F.col("left_at").isNotNull(), millis)) / F.lit(3600000.0)).alias("avg_hours")))
