@@ -105,7 +105,7 @@ class MartResult:
 
 def stage(df: DataFrame, path: str, schema: str) -> DataFrame:
     """Write ``df`` once and read it back, so later steps reuse the rows."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
 

@@ -43,7 +43,7 @@ def land_applications(spark: SparkSession, root: str, out_dir: str) -> tuple[str
     classified = classify_applications(sources(spark, root, "application").application)
     target = f"{out_dir}/application_meta"
     (classified.withColumn("quarantined", F.col("meta_status") == META_MALFORMED)
-     .write.mode("overwrite").partitionBy("quarantined").parquet(target))
+     .write.mode("errorifexists").partitionBy("quarantined").parquet(target))
     return f"{target}/quarantined=false", f"{target}/quarantined=true"
 
 
@@ -57,7 +57,7 @@ def land_state_history(spark: SparkSession, root: str, out_dir: str) -> str:
     """Write the de-duplicated step history; returns the table path."""
     target = f"{out_dir}/application_state_history_dedup"
     dedupe_history(sources(spark, root, "application_state_history").application_state_history) \
-        .write.mode("overwrite").parquet(target)
+        .write.mode("errorifexists").parquet(target)
     return target
 
 

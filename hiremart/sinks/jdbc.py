@@ -63,7 +63,7 @@ def upsert_jdbc(df: DataFrame, url: str, schema: str, table: str, key: str, prop
     (df.coalesce(num_partitions).write.format("jdbc")
      .options(url=url, dbtable=f"{quote_identifier(schema)}.{quote_identifier(staging)}",
               batchsize=str(batch_size), **properties)
-     .mode("overwrite").save())
+     .mode("errorifexists").save())
     merge = merge_statement(schema, table, staging, df.columns, key, dialect)
     drop = f"DROP TABLE {quote_identifier(schema)}.{quote_identifier(staging)}"
     _execute(df, url, properties, [merge, drop])

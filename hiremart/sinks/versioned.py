@@ -21,6 +21,7 @@ same table.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,8 +115,9 @@ _EPOCH = re.compile(r"^e(\d{12})$")
 class ChangeLog:
     """Keyed rows appended per micro-batch, folded into a versioned table on compaction.
 
-    ``append`` writes one micro-batch under ``<table>/_changes/e<epoch>``
-    (overwriting on replay, so a re-run batch is written once).  ``compact``
+    ``append`` writes one micro-batch under ``<table>/_changes/e<epoch>``,
+    in a fresh attempt folder named by the epoch's marker; a replayed epoch
+    that is already stored is skipped, so a re-run batch is kept once.  ``compact``
     keeps the latest row per key over the pending epochs and upserts them
     into the table as one new version, recording the last folded epoch in
     that version; epochs at or below it are never applied twice.  Appending
@@ -134,9 +136,18 @@ class ChangeLog:
         return f"{self.path}/e{epoch:012d}"
 
     def append(self, rows: DataFrame, epoch: int) -> None:
+        """Store one micro-batch; a replayed epoch that was already stored is skipped."""
         target = self.epoch_path(epoch)
-        rows.withColumn(_EPOCH_COLUMN, F.lit(epoch).cast("long")).write.mode("overwrite").parquet(target)
-        write_text(self.spark, f"{target}/{COMMITTED}", "")
+        if path_exists(self.spark, f"{target}/{COMMITTED}"):
+            return
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        (rows.withColumn(_EPOCH_COLUMN, F.lit(epoch).cast("long"))
+         .write.mode("errorifexists").parquet(f"{target}/{attempt}"))
+        write_text(self.spark, f"{target}/{COMMITTED}", attempt)
+
+    def stored_path(self, epoch: int) -> str:
+        target = self.epoch_path(epoch)
+        return f"{target}/{read_text(self.spark, f'{target}/{COMMITTED}').strip()}"
 
     @property
     def spark(self) -> SparkSession:
@@ -160,7 +171,7 @@ class ChangeLog:
         reader = self.spark.read
         if self.table.schema:
             reader = reader.schema(f"{self.table.schema}, {_EPOCH_COLUMN} bigint")
-        changes = reader.parquet(*[self.epoch_path(e) for e in epochs])
+        changes = reader.parquet(*[self.stored_path(e) for e in epochs])
         values = [c for c in changes.columns if c not in (self.key, _EPOCH_COLUMN)]
         # The latest epoch wins; within one epoch the greatest row, so the fold is deterministic.
         order = F.struct(F.col(_EPOCH_COLUMN), *[F.col(c) for c in values])

@@ -69,5 +69,5 @@ def land_tenant(spark: SparkSession, url: str, schema: str, properties: dict[str
     """Copy a tenant's source tables into ``<target_root>/<table>.parquet`` for the batch jobs."""
     for table in tables:
         read_table(spark, url, schema, table, properties, num_partitions) \
-            .write.mode("overwrite").parquet(f"{target_root.rstrip('/')}/{table}.parquet")
+            .write.mode("errorifexists").parquet(f"{target_root.rstrip('/')}/{table}.parquet")
     return target_root

@@ -9,8 +9,8 @@ files are never read again and state is restored.
 
 Results are kept in versioned tables (``hiremart.sinks.versioned``).  Inside
 ``foreachBatch`` every micro-batch's updated rows are appended to the table's
-change log under the batch's epoch (a replayed epoch overwrites its own
-folder), and every ``compact_every`` batches, and once the stream has drained,
+change log under the batch's epoch (a replayed epoch already stored is
+skipped), and every ``compact_every`` batches, and once the stream has drained,
 the pending changes are folded into a new table version by key: the latest
 row per key wins.  A micro-batch therefore costs the size of the batch, not
 of the table, and replays after a failure change nothing, which gives
