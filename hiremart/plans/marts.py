@@ -5,13 +5,16 @@
 * ``rejected_apls``  - one row per rejected application of a public requisition
 * ``nps``            - one row per evaluation under an active, public requisition
 
-Each plan applies its scope as a semi join, joins required lookups as inner
-joins (an unmatched lookup drops the row, exactly as in the operational
-reports these marts replace), pre-aggregates every repeating child table to
-one row per key before joining it, and finally conforms the result to the
-mart's column contract (defaults for NULLs, declared types).  Because every
-joined side is unique on its join key, the result holds each mart key once
-without a final de-duplication shuffle.
+Each plan applies its scope through the parent that defines it (a semi join,
+or an inner join with the scoped parent when the parent's columns are needed
+anyway), joins required lookups as inner joins (an unmatched lookup drops
+the row, exactly as in the operational reports these marts replace),
+pre-aggregates every repeating child table to one row per key before joining
+it, and finally conforms the result to the mart's column contract (defaults
+for NULLs, declared types).  Because every joined side is unique on its join
+key, the result holds each mart key once without a final de-duplication
+shuffle.  Fixed code lists are broadcast after a row-count check
+(``Sources.small``).
 
 Where a child repeats and the mart needs one of its rows (several exits,
 positions, transitions or attribute rows), the row kept is the greatest by
