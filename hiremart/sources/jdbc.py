@@ -52,7 +52,9 @@ def read_table(spark: SparkSession, url: str, schema: str, table: str, propertie
     """One source table of tenant ``schema`` with its declared columns, read in key ranges."""
     columns = ", ".join(quote_identifier(f.name) for f in SOURCE_SCHEMAS[table].fields)
     options = dict(properties)
-    options.update(url=url, sessionInitStatement=search_path_statement(schema),
+    # Zone-less database timestamps are read as TIMESTAMP_NTZ, never shifted
+    # through the session time zone.
+    options.update(url=url, sessionInitStatement=search_path_statement(schema), preferTimestampNTZ="true",
                    dbtable=f"(SELECT {columns} FROM {quote_identifier(schema)}.{quote_identifier(table)}) t")
     key = key or PARTITION_KEYS.get(table)
     if key:
