@@ -40,7 +40,7 @@ from hiremart.operators.lookups import (code_names, employee_names, source_categ
 from hiremart.operators.scope import (ACTIVE_OPENING_STATUSES, active_public_openings,
                                       applications_in_scope, rejections_in_scope, status_in)
 from hiremart.sources.schemas import BUSINESS_UNIT, CAREER_STREAM, JOB_LEVEL
-from hiremart.sources.tenant import Sources
+from hiremart.sources.tenant import REQUISITION_BROADCAST_MAX_ROWS, Sources
 
 POSITION = contract(
     "pid",
@@ -143,7 +143,10 @@ def position_mart(src: Sources) -> DataFrame:
                     .select(F.col("opening_id").alias("req_id"), "org_unit_name", "employment_type",
                             "jl_name", "cs_name", "skill_family", "hm_name", "ta_spoc_name",
                             "req_current_step", "req_approved_on"))
-    # The inner join with active requisitions is also the position scope.
+    # The inner join with active requisitions is also the position scope.  The
+    # requisition table (one row per requisition, a few names) is broadcast
+    # only when the requisition count is checked to be small.
+    requisitions = src.small_derived(requisitions, "opening")
     rows = (src.req_positions.select("pos_no", "req_id", "location_id", "approved_status", "archival_reason")
             .join(requisitions, "req_id", "inner")
             .join(office, "location_id", "inner")
@@ -165,7 +168,11 @@ def qualified_apls_mart(src: Sources) -> DataFrame:
     # applications by opening_id (AQE splits the evergreen requisition).
     req_approval = requisition_level_first_status(src.open_state_hist, APPROVED_OPENING_STATUS,
                                                   "req_approved_at")
-    openings = active_public_openings(src.opening).join(req_approval, "opening_id", "left")
+    # One narrow row per requisition: broadcast when the requisition count is
+    # checked to be bounded, so the evergreen requisition needs no shuffle
+    # at all; beyond the bound it joins by shuffle (AQE skew handling).
+    openings = src.small_derived(active_public_openings(src.opening).join(req_approval, "opening_id", "left"),
+                                 "opening", max_rows=REQUISITION_BROADCAST_MAX_ROWS)
     apps = (with_json_field(src.application.select(
                 "app_id", "opening_id", "applicant_id", "source_id", "step_id", "app_meta_data",
                 "created_date", "offer_released_date", "offer_acceptance_date", "joined_date"),

@@ -134,6 +134,9 @@ class SourceTenant(Tenant):
 
 # Code lists broadcast to every task only when they hold at most this many rows.
 BROADCAST_MAX_ROWS = 100_000
+# Requisition-level lookups (one narrow row per requisition) are broadcast up to
+# this many requisitions; beyond it they join by shuffle.
+REQUISITION_BROADCAST_MAX_ROWS = 2_000_000
 
 
 class Sources:
@@ -155,26 +158,34 @@ class Sources:
         self.broadcast_max_rows = broadcast_max_rows
         self._cache: dict[str, DataFrame] = {}
         self._small: dict[str, DataFrame] = {}
+        self._counts: dict[tuple[str, int], bool] = {}
+
+    def row_count_at_most(self, name: str, max_rows: int) -> bool:
+        """Whether table ``name`` holds at most ``max_rows`` rows (counted once, up to the limit)."""
+        key = (name, max_rows)
+        if key not in self._counts:
+            self._counts[key] = self.table(name).limit(max_rows + 1).count() <= max_rows
+        return self._counts[key]
 
     def is_small(self, name: str) -> bool:
-        """Whether ``name`` holds at most ``broadcast_max_rows`` rows (checked once)."""
-        if name not in self._small:
-            table = self.table(name)
-            rows = table.limit(self.broadcast_max_rows + 1).count()
-            self._small[name] = F.broadcast(table) if rows <= self.broadcast_max_rows else table
-        return self._small[name] is not self._cache[name]
+        """Whether ``name`` holds at most ``broadcast_max_rows`` rows."""
+        return self.row_count_at_most(name, self.broadcast_max_rows)
 
     def small(self, name: str) -> DataFrame:
-        self.is_small(name)
+        if name not in self._small:
+            table = self.table(name)
+            self._small[name] = F.broadcast(table) if self.is_small(name) else table
         return self._small[name]
 
-    def small_derived(self, df: DataFrame, *tables: str) -> DataFrame:
-        """Broadcast ``df``, derived from ``tables`` alone, when all of them are small.
+    def small_derived(self, df: DataFrame, *tables: str, max_rows: int | None = None) -> DataFrame:
+        """Broadcast ``df`` when each table it has at most one row per row of is small enough.
 
-        A lookup built by filtering and joining checked code lists is no larger
-        than their checked sizes allow.
+        ``df`` must have no more rows than any of ``tables`` (a lookup built by
+        filtering and joining them, or one row per key of them), so their
+        checked row counts bound its size.
         """
-        return F.broadcast(df) if all(self.is_small(t) for t in tables) else df
+        limit = self.broadcast_max_rows if max_rows is None else max_rows
+        return F.broadcast(df) if all(self.row_count_at_most(t, limit) for t in tables) else df
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -189,7 +200,8 @@ class Sources:
         filters, so row groups outside the range are skipped.
         """
         narrowed = Sources(self.spark, self.tenant.path, broadcast_max_rows=self.broadcast_max_rows)
-        narrowed._small = self._small
+        narrowed._small = dict(self._small)
+        narrowed._counts = {k: v for k, v in self._counts.items() if k[0] not in filters}
         for name in SOURCE_SCHEMAS:
             table = self.table(name)
             narrowed._cache[name] = table.where(filters[name]) if name in filters else table
