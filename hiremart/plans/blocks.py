@@ -19,7 +19,7 @@ from hiremart.operators.dedupe import keep_greatest
 from hiremart.operators.merge import merge_extracts
 from hiremart.plans.marts import LAST_STEP_FIELD
 from hiremart.sources.schemas import BUSINESS_UNIT, CAREER_STREAM, JOB_LEVEL
-from hiremart.sources.tenant import sources
+from hiremart.sources.tenant import REQUISITION_BROADCAST_MAX_ROWS, sources
 
 
 def opening_first_approval(spark: SparkSession, root: str) -> DataFrame:
@@ -155,8 +155,13 @@ def employee_full_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duration_tts(spark: SparkSession, root: str) -> DataFrame:
-    src = sources(spark, root, "application", "open_state_hist")
-    return durations.duration_tts(src.application, src.open_state_hist)
+    src = sources(spark, root, "application", "open_state_hist", "opening")
+    approvals = history.requisition_level_first_status(src.open_state_hist, history.APPROVED_OPENING_STATUS,
+                                                       "req_approved_at")
+    # One row per requisition: broadcast behind the requisition count check, so
+    # the evergreen requisition's applications never meet in one task.
+    return durations.tts_from(src.application,
+                              src.small_derived(approvals, "opening", max_rows=REQUISITION_BROADCAST_MAX_ROWS))
 
 
 def duration_ttq(spark: SparkSession, root: str) -> DataFrame:

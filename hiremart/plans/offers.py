@@ -56,7 +56,7 @@ def offer_features(src: Sources) -> DataFrame:
                                                                     .alias("source_category"))
     rows = (app.select("app_id", "opening_id", "source_id", "status_id", "created_date", "offer_released_date",
                        "offer_acceptance_date")
-            .join(openings, "opening_id", "left")
+            .join(src.small_derived(openings, "opening"), "opening_id", "left")
             .join(categories, "source_id", "left")
             .join(evaluations, "app_id", "left"))
     accepted = F.col("offer_acceptance_date").isNotNull()

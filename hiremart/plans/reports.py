@@ -24,7 +24,7 @@ from hiremart.operators.history import (CANCELLED, COMPLETED, PENDING_OPENING_ST
                                         APPROVED_OPENING_STATUS, SCHEDULED, WHOLE_REQUISITION)
 from hiremart.plans.marts import nps_mart, position_mart
 from hiremart.sources.schemas import BUSINESS_UNIT, JOB_LEVEL
-from hiremart.sources.tenant import sources
+from hiremart.sources.tenant import REQUISITION_BROADCAST_MAX_ROWS, sources
 
 HIRED_APPLICATION_STATUS = 12
 IN_PROGRESS_APPLICATION_STATUS = 11
@@ -301,9 +301,11 @@ def approx_distinct_applicants_per_opening(spark: SparkSession, root: str, metho
 def approx_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of time to qualify per business unit."""
     src = sources(spark, root, "application", "application_state_history", "opening", "lookup_codes")
-    units = (src.opening.select("opening_id", "bu_id")
-             .join(lookups.code_names(src.lookup_codes, BUSINESS_UNIT, "bu_id", "org_unit_name"),
-                   "bu_id", "left").select("opening_id", "org_unit_name"))
+    units = src.small_derived(
+        src.opening.select("opening_id", "bu_id")
+        .join(lookups.code_names(src.lookup_codes, BUSINESS_UNIT, "bu_id", "org_unit_name"), "bu_id", "left")
+        .select("opening_id", "org_unit_name"),
+        "opening", max_rows=REQUISITION_BROADCAST_MAX_ROWS)
     ttq = (src.application.select("app_id", "opening_id", "created_date")
            .join(history.latest_qualifying_change(src.application_state_history), "app_id", "inner")
            .select("opening_id", F.coalesce(clamped_millis_between(F.col("created_date"),
