@@ -41,3 +41,13 @@ def test_survey_mart_reads_only_needed_columns(spark, root):
 def test_sampling_limits_each_group_before_the_shuffle(spark, root):
     plan = _plan(reports.sample_applications_per_opening(spark, root))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_checked_broadcast_falls_back_to_shuffle_beyond_its_bound(spark, root):
+    src = sources(spark, root)
+    openings = src.opening.select("opening_id")
+    assert src.small_derived(openings, "opening", max_rows=1) is openings
+    hinted = src.small_derived(openings, "opening", max_rows=10_000_000)
+    assert hinted is not openings
+    joined = src.application.join(hinted, "opening_id", "left_semi")
+    assert "BroadcastHashJoin" in _plan(joined)
