@@ -117,3 +117,15 @@ def test_key_range_restriction_equals_filtering_the_whole_mart(spark, data_dir,
     hi = bounds[0] + 2 * (bounds[1] - bounds[0]) // 3
     narrowed = mart_rows(spark, root, mart, key_range=(lo, hi))
     assert _rows(narrowed) == _rows(whole.where(F.col(key).between(lo, hi)))
+
+
+def test_one_wave_per_batch_resumes_at_the_first_unfinished_batch(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.01")
+    dest = create_tenant(spark, str(tmp_path / "dest")).path
+    run_dir, done = load_in_batches(spark, source, dest, waves=1000, max_waves=3)
+    audit = run_audit(spark, run_dir).orderBy("batch_id").collect()
+    assert not done and [r["status"] for r in audit[:4]] == ["Success"] * 3 + ["Pending"]
+    again, done = load_in_batches(spark, source, dest, waves=1000)
+    assert again == run_dir and done
+    assert _rows(read_mart(spark, dest, "qualified_apls")) == _rows(qualified_apls_mart(sources(spark, source)))
+    assert {r["status"] for r in run_audit(spark, run_dir).collect()} == {"Success"}
