@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 
-from hiremart.llm import quality
+from hiremart.llm import text_quality as quality
 
 
 def auc(score, label) -> float:
