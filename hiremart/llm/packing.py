@@ -24,7 +24,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # A cache entry holds one word's ids as bytes; at this many words a cache starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 
 PIECES = "start long, length long, ids binary, doc_tokens long"
 
