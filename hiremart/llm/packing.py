@@ -155,15 +155,17 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("length").parquet(path)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Where each piece of each document went, with a CRC-32 of its ids instead of the ids themselves."""
-    pieces = pack(docs, tokenizer_path)
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-        F.lit(0).cast("bigint").alias("offset"))
+def placed(sequences: DataFrame) -> DataFrame:
+    """Sequences with ``ids_crc32``, a CRC-32 of their ids, and ``offset``, their place in the sequence: always its start."""
+    return sequences.withColumns({"ids_crc32": F.crc32("ids"), "offset": F.lit(0).cast("bigint")})
+
+
+def default_tokenizer() -> str:
+    """The word vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Packing of the whole document table with the tokenizer in the folder TOKENIZER_DIR."""
-    return packed_pieces(read_table(spark, folder, "documents"),
-                         os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """Where each piece of every document went, with a check sum of its token ids."""
+    sequences = pack(read_table(spark, folder, "documents"), default_tokenizer())
+    return placed(sequences).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
