@@ -22,53 +22,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.llm.components import connected_components
-from hiremart.llm.tables import read_table, written
+from hiremart.llm.tables import read_table, small, written
 
 RADIUS = 2
 SIMILARITY = 0.8
 MIN_WORDS = 3  # shorter lines recur by chance and always stay
 
-_LANES = 0x0101010101010101
-_CHUNK = 127  # words that every 8-bit counter can hold without touching the sign
+# Counters of 21 bits, three in a 64-bit sum, count the bits of a line's words.
+_COUNTER = 21
+_SUMS = 22
+_MOST_WORDS = 1_000_000  # a longer line is compared for equality only
 
 
-def _simhash(hashes: Column) -> Column:
-    """Bit i is set if it is set in over half of the hashes.
-
-    Eight 64-bit sums of eight 8-bit counters each count all 64 bits at once.
-    """
-    zero = F.lit(0).cast("bigint")
-    lanes = F.lit(_LANES).cast("bigint")
-
-    def add(total: Column, word: Column) -> Column:
-        return F.struct(*((total[f"s{k}"] + F.shiftrightunsigned(word, k).bitwiseAND(lanes)).alias(f"s{k}") for k in range(8)))
-
-    def count(chunk: Column) -> Column:
-        return F.aggregate(F.slice(hashes, chunk * _CHUNK + 1, _CHUNK), F.struct(*(zero.alias(f"s{k}") for k in range(8))), add)
-
-    def bits(chunks: Column) -> Column:
-        code = zero
-        for k in range(8):
-            for lane in range(8):
-                ones = F.aggregate(chunks, zero, _lane_sum(k, lane))
-                code = code.bitwiseOR(F.when(ones * 2 > F.size(hashes), F.shiftleft(F.lit(1).cast("bigint"), 8 * lane + k)).otherwise(zero))
-        return code
-
-    chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(hashes) - 1) / _CHUNK).cast("int")), count)
-    return F.transform(F.array(chunks), bits)[0]
+def _words(line: str) -> Column:
+    return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _lane_sum(k: int, lane: int):
-    return lambda total, chunk: total + F.shiftrightunsigned(chunk[f"s{k}"], 8 * lane).bitwiseAND(F.lit(255).cast("bigint"))
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "content"))
 
 
 def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every line with at least ``min_words`` words: where it stands, its word ``hashes`` and their hash ``line``."""
-    words = F.filter(F.split(F.lower("content"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "content"))
-            .select("doc_id", "text_key", "at", F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-            .where(F.size("hashes") >= min_words)
-            .withColumn("line", F.xxhash64("hashes")))
+    """Every line with at least ``min_words`` words: where it stands, ``line`` (a hash of its words) and its SimHash ``code``.
+
+    Bit i of the code is set if it is set in over half of the words' hashes.
+    Rows with equal id and text count once.
+    """
+    place = ["doc_id", "text_key", "at", "line"]
+    worded = _lines(docs).select("doc_id", "text_key", "at", _words("content").alias("words")).where(F.size("words") >= min_words)
+    line = F.xxhash64("words")
+    hashed = worded.select("doc_id", "text_key", "at", line.alias("line"), F.explode(
+        F.when(F.size("words") <= _MOST_WORDS, F.col("words")).otherwise(F.array(line.cast("string")))).alias("word"))
+    # Sum k counts the bits k, k + 22 and k + 44.
+    bits = [sum(F.shiftleft(F.shiftrightunsigned("hash", k + _SUMS * n).bitwiseAND(F.lit(1).cast("bigint")), _COUNTER * n)
+                for n in range(3) if k + _SUMS * n < 64) for k in range(_SUMS)]
+    counted = (hashed.select(*place, F.xxhash64("word").alias("hash")).groupBy(*place)
+               .agg(F.count("*").alias("n"), *(F.sum(b).alias(f"s{k}") for k, b in enumerate(bits))))
+    code = F.lit(0).cast("bigint")
+    for bit in range(64):
+        ones = F.shiftrightunsigned(f"s{bit % _SUMS}", _COUNTER * (bit // _SUMS)).bitwiseAND(F.lit((1 << _COUNTER) - 1).cast("bigint"))
+        value = F.lit((1 << bit) - (1 << 64 if bit == 63 else 0)).cast("bigint")
+        code = code.bitwiseOR(F.when(ones * 2 > F.col("n"), value).otherwise(F.lit(0).cast("bigint")))
+    return counted.select(*place, code.alias("code"))
 
 
 def _bucketed(lines: DataFrame) -> DataFrame:
@@ -77,8 +72,8 @@ def _bucketed(lines: DataFrame) -> DataFrame:
     keys = [F.shiftleft(block[a], 16).bitwiseOR(block[b]) + (F.lit(n).cast("bigint") * (1 << 32))
             for n, (a, b) in enumerate(combinations(range(4), 2))]
     keyed = lines.select("line", "code", "copies", F.explode(F.array(*keys)).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    return keyed.join(shared, "key")
+    shared = written(keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key"), "keys")
+    return keyed.join(small(shared), "key")
 
 
 def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
@@ -90,19 +85,21 @@ def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(f"levenshtein(a_words, b_words, {most}) >= 0").select("a", "b")
 
 
-def line_groups(occurrences: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def _letters(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The words of some lines as strings with one letter per word, so that an edit distance of the strings counts words."""
+    wanted = small(written(wanted.select("line", F.col("first.text_key").alias("text_key"), F.col("first.at").alias("at")), "wanted"))
+    texts = _lines(docs).join(wanted, ["text_key", "at"]).groupBy("line").agg(F.first("content").alias("content"))
+    letter = F.transform(_words("content"), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD800))), 4, "0"))
+    return written(texts.select("line", F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE").alias("letters")), "words")
+
+
+def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``line`` and ``kept`` (the one occurrence to keep) for every line that occurs more than once, or nearly so."""
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "at")
     lines = written(
         occurrences.groupBy("line", "code").agg(F.count("*").alias("copies"), F.min(place).alias("first")), "lines")
     buckets = written(_bucketed(lines), "buckets")
-
-    # A word becomes one letter, so that the edit distance of these strings counts words.
-    letter = F.transform("hashes", lambda h: F.lpad(F.hex(F.pmod(h, F.lit(0xD800))), 4, "0"))
-    letters = F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
-    words = written(
-        occurrences.join(buckets.select("line").distinct(), "line").groupBy("line").agg(F.first("hashes").alias("hashes"))
-        .select("line", letters.alias("letters")), "words")
+    words = _letters(docs, lines.join(buckets.select("line").distinct(), "line"))
 
     near = F.bit_count(F.col("code").bitwiseXOR(F.col("other_code"))) <= RADIUS
     centres = buckets.groupBy("key").agg(F.max(F.struct("copies", "line", "code")).alias("centre")).select(
@@ -135,12 +132,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarit
     row with an empty text; a null text stays null.  Rows with equal id and text
     count as one document, and each is cut alike.
     """
-    occurrences = written(line_occurrences(docs, min_words).withColumn("code", _simhash(F.col("hashes"))), "occurrences")
-    groups = written(line_groups(occurrences, similarity), "groups")
+    occurrences = written(line_occurrences(docs, min_words), "occurrences")
+    groups = written(line_groups(docs, occurrences, similarity), "groups")
     gone = (occurrences.select("line", "doc_id", "text_key", "at").join(groups, "line")
             .where(~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key"))
                      & (F.col("at") == F.col("kept.at"))))
             .groupBy(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).agg(F.collect_set("at").alias("gone_lines")))
+    gone = small(written(gone, "gone"))
     docs = docs.drop("lines_removed")
     same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_key"])
     stays = F.filter(F.split(docs["text"], "\n"), lambda _, at: ~F.array_contains(gone["gone_lines"], at))

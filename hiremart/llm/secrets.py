@@ -10,12 +10,12 @@ allow-list pattern explains it or a known form covers it already.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremart.llm.tables import read_table
+from hiremart.llm.tables import once, read_table
 
 ASSIGNMENT = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 KNOWN_FORMS = (("assign", ASSIGNMENT), ("access", "AKIA[A-Z0-9]{12,}+"), ("hex", "(?<![0-9a-f])[0-9a-f]{32,}+"))
@@ -35,11 +35,6 @@ ALLOWED = (
 _FIRST_CODE, _CODES = 43, 80  # "+" to "z" holds every character of a candidate
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _matches(text: Column, pattern: str) -> Column:
     """(start, end, found) of every match, in code points, from the lengths of the matches and of what lies between."""
     empty = F.array().cast("array<struct<start:bigint,end:bigint,found:string>>")
@@ -57,8 +52,8 @@ def _matches(text: Column, pattern: str) -> Column:
                            F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return _let(found, lambda f: F.when(F.size(f) == 0, empty).otherwise(
-        _let(F.split(text, pattern, -1), lambda between: place(f, between))))
+    return once(found, lambda f: F.when(F.size(f) == 0, empty).otherwise(
+        once(F.split(text, pattern, -1), lambda between: place(f, between))))
 
 
 def _weight(count: Column) -> Column:
@@ -84,7 +79,7 @@ def highest_entropy(found: Column, window: int = WINDOW) -> Column:
                 fewer = F.get(counts, leaves)
                 total = (F.when(leaves.isNull(), grown).when(leaves == enters, state["sum"])
                          .otherwise(grown + _weight(fewer - 1) - _weight(fewer)))
-                return _let(total, lambda t: F.struct(
+                return once(total, lambda t: F.struct(
                     t.alias("sum"),
                     F.when(at >= window - 1, F.least(state["least"], t)).otherwise(state["least"]).alias("least"),
                     F.transform(counts, lambda n, k: n + F.when(k == enters, 1).otherwise(0)
@@ -95,7 +90,7 @@ def highest_entropy(found: Column, window: int = WINDOW) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step,
                            lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
 
-    return _let(F.transform(F.split(found, ""), lambda c: F.ascii(c) - _FIRST_CODE), slide)
+    return once(F.transform(F.split(found, ""), lambda c: F.ascii(c) - _FIRST_CODE), slide)
 
 
 def _looks_random(found: Column, window: int, classes: Sequence[tuple[str, str, float]], allowed: Sequence[str]) -> Column:
@@ -133,7 +128,7 @@ def find_secrets(docs: DataFrame, window: int = WINDOW,
         new = F.filter(random, lambda m: ~F.exists(known, lambda k: (k["start"] <= m["start"]) & (k["end"] >= m["end"])))
         return F.array_sort(F.concat(known, _spans(new, len(KNOWN_FORMS), "entropy")))
 
-    return docs.withColumn("secrets", _let(forms, combined))
+    return docs.withColumn("secrets", once(forms, combined))
 
 
 def _spans(matches: Column, rank: int, kind: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,28 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+BROADCAST_ROWS = 2_000_000
+
+
+def small(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored table of a few narrow columns, marked for broadcast if it has at most ``rows`` rows.
+
+    A larger one joins by shuffle like any other.
+    """
+    return F.broadcast(stored) if stored.count() <= rows else stored
+
+
 def split_of(doc_id: str | Column, folds: int) -> Column:
     """Fold of a document: CRC-32 of its id as text, modulo ``folds`` (a null id counts as empty text)."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.crc32(F.coalesce(column.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def text_batches(batches: Iterable, text: str = "text"):
     """Arrow batches with the text column as Python strings, null read as empty."""
     for batch in batches:

@@ -60,8 +60,7 @@ def test_removal_matches_brute_force(table):
             text.append(" ".join(words).upper() + "." if rng.random() < 0.3 else ", ".join(words))
         docs.append((doc_id, "\n".join(text + ["Oh no", "..."])))
     frame = table(docs, "doc_id long, text string")
-    codes = (lines.line_occurrences(frame).withColumn("code", lines._simhash(F.col("hashes")))
-             .select("doc_id", "at", "code").collect())
+    codes = lines.line_occurrences(frame).collect()
     texts = dict(docs)
     code = {" ".join(re.findall(r"[^\W_]+", texts[r["doc_id"]].split("\n")[r["at"]].lower())): r["code"] & (1 << 64) - 1 for r in codes}
     result = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(frame).collect()}
@@ -70,12 +69,15 @@ def test_removal_matches_brute_force(table):
     assert any(len(set(t.split("\n"))) < 6 for t in expected.values())
 
 
-def test_simhash_counts_every_bit(table):
+def test_simhash_is_the_majority_of_word_hashes(table):
     rng = random.Random(1)
-    rows = [([rng.getrandbits(64) - (1 << 63) for _ in range(n)],) for n in (1, 2, 3, 255, 256, 1000)]
-    for hashes, code in table(rows, "h array<long>").select("h", lines._simhash(F.col("h"))).collect():
-        plain = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
-        assert code & (1 << 64) - 1 == plain
+    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(n)) for n in (3, 4, 60, 5000)]
+    hashes = {r["w"]: r["h"] for r in table([(w,) for t in texts for w in t.split()], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
+    found = lines.line_occurrences(table(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own = [hashes[w] for w in texts[r["doc_id"]].split()]
+        assert r["code"] & (1 << 64) - 1 == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in own) > len(own))
 
 
 def test_odd_rows(table):
