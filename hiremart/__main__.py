@@ -4,7 +4,7 @@ Commands:
 
 * ``refresh SOURCE DEST [--marts ...]`` - refresh the marts of a destination
   tenant from a source tenant and print one status row per mart.
-* ``load-batches SOURCE DEST [--mart M] [--batch-size N] [--waves N] [--max-waves N]`` -
+* ``load-batches SOURCE DEST [--mart M] [--batch-size N] [--batches-per-wave N] [--max-waves N]`` -
   batch-wise, resumable load of one mart; prints the per-batch audit.
 * ``report NAME SOURCE OUT`` - run one report or building block and write
   its rows as Parquet to OUT.
@@ -18,7 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from hiremart.jobs.batched import load_in_batches, run_audit
+from hiremart.jobs.batched import BATCHES_PER_WAVE, load_in_batches, run_audit
 from hiremart.jobs.refresh import MARTS, RefreshFailed, refresh_tenant
 from hiremart.plans import blocks, ingest, offers, quality, reports
 from hiremart.session import build_session
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     batches.add_argument("dest")
     batches.add_argument("--mart", choices=MARTS, default="qualified_apls")
     batches.add_argument("--batch-size", type=int, default=500)
-    batches.add_argument("--waves", type=int, default=4)
+    batches.add_argument("--batches-per-wave", type=int, default=BATCHES_PER_WAVE)
     batches.add_argument("--max-waves", type=int, default=None)
     report = commands.add_parser("report", help="write one report as Parquet")
     report.add_argument("name")
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
             return 1
     elif args.command == "load-batches":
         run_dir, done = load_in_batches(spark, args.source, args.dest, args.mart, args.batch_size,
-                                        args.waves, args.max_waves)
+                                        args.batches_per_wave, args.max_waves)
         run_audit(spark, run_dir).orderBy("batch_id").show(truncate=False)
         print(f"run {run_dir}: {'complete' if done else 'stopped, rerun to continue'}")
     else:

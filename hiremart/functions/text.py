@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def full_name(first: Column, last: Column) -> Column:
     """First name, one space, last name; a NULL part counts as empty.
 
@@ -17,11 +20,11 @@ def full_name(first: Column, last: Column) -> Column:
 
 def normalised_label(text: Column) -> Column:
     """Trimmed, lower-cased text; NULL when NULL or empty after trimming."""
-    cleaned = F.lower(F.trim(text))
+    cleaned = F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
     return F.when(cleaned != "", cleaned)
 
 
 def normalised_code(text: Column) -> Column:
     """Trimmed, upper-cased code; NULL when NULL or empty after trimming."""
-    cleaned = F.upper(F.trim(text))
+    cleaned = F.upper(F.btrim(text, F.lit(WHITE_SPACE)))
     return F.when(cleaned != "", cleaned)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.operators import scope
+from hiremart.operators.conform import conform_records
 from hiremart.plans.marts import CONTRACTS, MART_PLANS, MART_SOURCES, key_range_filters
 from hiremart.session import shared_dir
 from hiremart.sinks.versioned import VersionedTable, upsert
@@ -126,7 +128,7 @@ def refresh_mart(spark: SparkSession, source_root: str, dest_root: str, mart: st
 def record_audit(spark: SparkSession, dest_root: str, run: str, source_root: str,
                  results: list[MartResult]) -> None:
     """Append the run's status rows to the destination's audit table."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     rows = [(run, source_root, dest_root, r.mart, r.selected_keys, r.loaded_rows, r.status, r.error,
              r.version, now) for r in results]
     audit = f"{Tenant.at(dest_root).path}/_audit/refresh_runs"
@@ -206,7 +208,21 @@ def current_columns(df: DataFrame, mart: str) -> DataFrame:
 
 
 def upsert_mart(spark: SparkSession, dest_root: str, mart: str, incoming: DataFrame) -> int:
-    """Upsert ready mart rows into the destination's table; returns the new version."""
-    Tenant.at(dest_root).require(spark)
+    """Upsert ready mart rows into the destination's table; returns the new version.
+
+    The rows are staged first, since an upsert reads their keys and then the rows.
+    """
+    tenant = Tenant.at(dest_root)
+    tenant.require(spark)
     spec = CONTRACTS[mart]
-    return upsert(mart_table(spark, dest_root, mart), incoming.select(*spec.names), spec.anchor)
+    staged = stage(incoming.select(*spec.names), f"{tenant.path}/_runs/{mart}/{run_id()}/incoming", spec.ddl())
+    return upsert(mart_table(spark, dest_root, mart), staged, spec.anchor)
+
+
+def load_extracts(spark: SparkSession, dest_root: str, mart: str, extracts: Sequence[DataFrame]) -> int:
+    """Merge extracts on the mart's key, shape them by its contract and upsert them; returns the new version.
+
+    A later extract's columns win for its keys, also when NULL; columns that no
+    extract has, and those left NULL, take the contract's defaults.
+    """
+    return upsert_mart(spark, dest_root, mart, conform_records(CONTRACTS[mart], extracts))

@@ -53,37 +53,23 @@ def contract(anchor: str, *specs: tuple) -> Contract:
     return Contract(anchor, tuple(ColumnSpec(*s) for s in specs))
 
 
-def _default_literal(spec: ColumnSpec) -> Column:
-    return F.lit(spec.default).cast(SPARK_TYPES[spec.tag])
-
-
-def fill_defaults(df: DataFrame, spec_list: Sequence[ColumnSpec]) -> DataFrame:
-    """Replace NULL and absent declared columns with their defaults.
+def conform(df: DataFrame, spec: Contract) -> DataFrame:
+    """Exactly the contract's columns, in order: NULL and absent ones take their default, others are coerced.
 
-    Empty text, 0 and false are values, not gaps, and stay as they are.
-    Undeclared columns pass through.
+    Empty text, 0 and false are values, not gaps.  The default plays no part
+    in how a value is read: text that is no valid date or boolean ends up NULL.
     """
-    present = set(df.columns)
-    out = df
-    for spec in spec_list:
-        if spec.name not in present:
-            out = out.withColumn(spec.name, _default_literal(spec) if spec.default is not None
-                                 else F.lit(None))
-        elif spec.default is not None:
-            out = out.withColumn(spec.name, F.coalesce(F.col(spec.name), F.lit(spec.default)))
-    return out
-
-
-def coerce_types(df: DataFrame, spec_list: Sequence[ColumnSpec]) -> DataFrame:
-    """Select the declared columns in order, coerced to their types."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(*[coerce(F.col(s.name), s.tag, types.get(s.name)).alias(s.name)
-                       for s in spec_list])
-
-
-def conform(df: DataFrame, spec: Contract) -> DataFrame:
-    """Fill defaults, then coerce, emitting exactly the contract's columns."""
-    return coerce_types(fill_defaults(df, spec.columns), spec.columns)
+    columns = []
+    for column in spec.columns:
+        default = F.lit(column.default).cast(SPARK_TYPES[column.tag])
+        if column.name in types:
+            value = F.col(column.name)
+            filled = F.when(value.isNull(), default).otherwise(coerce(value, column.tag, types[column.name]))
+        else:
+            filled = default
+        columns.append(filled.alias(column.name))
+    return df.select(*columns)
 
 
 def conform_records(spec: Contract, extracts: Sequence[DataFrame]) -> DataFrame:

@@ -136,8 +136,9 @@ def top_hiring_managers(spark: SparkSession, root: str, top: int = 20) -> DataFr
     src = sources(spark, root, "application", "opening", "employee")
     managers = src.opening.select("opening_id", "hiring_manager_emp_id")
     people = lookups.employee_names(src.employee, "hiring_manager_emp_id", "hm_name")
-    counts = (scope.applications_in_scope(src.application, src.opening).select("opening_id")
-              .groupBy("opening_id").agg(F.count(F.lit(1)).alias("n"))
+    # Counted before the scope is applied, so that no requisition's applications gather in one task.
+    applied = src.application.groupBy("opening_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = (scope.applications_in_scope(applied, src.opening)
               .join(managers, "opening_id", "inner")
               .groupBy("hiring_manager_emp_id")
               .agg(F.sum("n").cast("long").alias("applications"),
@@ -368,10 +369,11 @@ def requisition_time_to_first_join(spark: SparkSession, root: str) -> DataFrame:
     Days are whole days rounded toward zero, negative when the join came first.
     """
     src = sources(spark, root, "application", "opening", "open_state_hist")
-    hires = (scope.applications_in_scope(src.application, src.opening)
-             .where((F.col("status_id") == HIRED_APPLICATION_STATUS) & F.col("joined_date").isNotNull())
-             .groupBy("opening_id")
-             .agg(F.count(F.lit(1)).alias("hires"), F.min("joined_date").alias("first_joined_at")))
+    joined = (src.application
+              .where((F.col("status_id") == HIRED_APPLICATION_STATUS) & F.col("joined_date").isNotNull())
+              .groupBy("opening_id")
+              .agg(F.count(F.lit(1)).alias("hires"), F.min("joined_date").alias("first_joined_at")))
+    hires = scope.applications_in_scope(joined, src.opening)
     approvals = history.requisition_level_first_status(src.open_state_hist, APPROVED_OPENING_STATUS,
                                                        "approved_at")
     return (hires.join(approvals, "opening_id", "left")
@@ -426,20 +428,20 @@ def coordinator_workload(spark: SparkSession, root: str) -> DataFrame:
 def time_in_step(spark: SparkSession, root: str) -> DataFrame:
     """Per workflow step: entries, exits and mean hours spent before the next transition.
 
-    Each dated history row (exact repeats once) enters its ``to_step`` at its
-    change date; the application's next row, ordered by date, from step,
-    to step and arrival, leaves it.  The window is partitioned by
+    Each dated transition enters its ``to_step`` at its change date, once
+    however often it was delivered; the application's next one, ordered by
+    date, from step and to step, leaves it.  The window is partitioned by
     application, whose history is small, never by step.
     """
     src = sources(spark, root, "application_state_history")
-    columns = ["app_id", "state_change_date", "from_step", "to_step", "ingested_at"]
+    columns = ["app_id", "state_change_date", "from_step", "to_step"]
     # One shuffle by application serves both windows: the exact-copy window is
     # keyed by a superset of app_id, the ordering window by app_id itself.
     rows = (src.application_state_history.where(F.col("state_change_date").isNotNull())
             .select(*columns).repartition("app_id"))
     copies = Window.partitionBy(*columns).orderBy("app_id")
     distinct_rows = rows.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1)
-    order = Window.partitionBy("app_id").orderBy("state_change_date", "from_step", "to_step", "ingested_at")
+    order = Window.partitionBy("app_id").orderBy("state_change_date", "from_step", "to_step")
     stays = distinct_rows.select("to_step", "state_change_date",
                                  F.lead("state_change_date").over(order).alias("left_at"))
     millis = clamped_millis_between(F.col("state_change_date"), F.col("left_at"))

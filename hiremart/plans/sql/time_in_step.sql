@@ -1,8 +1,8 @@
--- Per step: dated history rows entering it, those followed by another row, and mean hours until then.
-WITH d AS (SELECT DISTINCT * FROM application_state_history WHERE state_change_date IS NOT NULL),
+-- Per step: dated transitions entering it, those followed by another, and mean hours until then.
+WITH d AS (SELECT DISTINCT app_id, state_change_date, from_step, to_step FROM application_state_history WHERE state_change_date IS NOT NULL),
 s AS (SELECT to_step, state_change_date,
              lead(state_change_date) OVER (PARTITION BY app_id
-                 ORDER BY state_change_date, from_step, to_step, ingested_at) AS left_at
+                 ORDER BY state_change_date, from_step, to_step) AS left_at
       FROM d)
 SELECT to_step AS step, count(*) AS entries, count(left_at) AS exits,
        avg(CASE WHEN left_at IS NOT NULL

@@ -15,7 +15,7 @@ def test_refresh_load_and_report_commands(spark, data_dir, tmp_path, capsys):
     assert "Success" in capsys.readouterr().out
     assert read_mart(spark, dest, "nps").count() > 0
     assert main(["load-batches", source, dest, "--mart", "qualified_apls", "--batch-size", "100",
-                 "--max-waves", "1"]) == 0
+                 "--batches-per-wave", "1", "--max-waves", "1"]) == 0
     assert "stopped, rerun to continue" in capsys.readouterr().out
     assert main(["load-batches", source, dest, "--mart", "qualified_apls", "--batch-size", "100"]) == 0
     assert "complete" in capsys.readouterr().out

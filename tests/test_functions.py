@@ -93,6 +93,18 @@ JSON_CASES = [
     ('{"lastStepReached": 702} trailing', "malformed", None),
     ("", "malformed", None),
     (None, "null", None),
+    ('{"lastStepReached": 702}\n', "ok", 702),
+    ('\t {"lastStepReached": 702}\t', "ok", 702),
+    ('{"lastStepReached": 702}}', "malformed", None),
+    ('{"lastStepReached": 702} {"lastStepReached": 703}', "malformed", None),
+    ('{"lastStepReached": 702}, {"lastStepReached": 703}', "malformed", None),
+    ("{'lastStepReached': 702}", "malformed", None),
+    ('{"lastStepReached": 702.4999999}', "ok", 702),
+    ('{"lastStepReached": 702.49999999999999999999999}', "ok", 702),
+    ('{"lastStepReached": -702.5}', "ok", -703),
+    ('{"lastStepReached": 7.025e2}', "ok", 703),
+    ('{"lastStepReached": 1e20}', "ok", None),
+    ('{"lastStepReached": 1e40}', "ok", None),
 ]
 
 
@@ -131,3 +143,17 @@ def test_json_helper_matches_column_functions(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(JSON_CASES)], "i int, t string")
     got = with_json_field(df, "t", "lastStepReached", "status", "number").orderBy("i").collect()
     assert [(r["status"], r["number"]) for r in got] == [(s, n) for _, s, n in JSON_CASES]
+
+
+def test_labels_lose_all_surrounding_white_space(spark):
+    from hiremart.functions.text import normalised_code, normalised_label
+    rows = [("\t Salary \n",), (" \r\n",), (None,)]
+    assert _values(spark, rows, "t string", normalised_label(F.col("t"))) == ["salary", None, None]
+    assert _values(spark, rows, "t string", normalised_code(F.col("t"))) == ["SALARY", None, None]
+
+
+def test_a_filter_does_not_repeat_the_json_parse(spark):
+    from hiremart.functions.jsonmeta import with_json_field
+    df = with_json_field(spark.createDataFrame([("{}",)], "t string"), "t", "lastStepReached", None, "number")
+    plan = df.where("number is not null")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1 and plan.index("Filter") < plan.index("Generate inline")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiremart.operators.batches import assign_key_batches
-from hiremart.operators.conform import conform, contract
+from hiremart.operators.conform import conform, conform_records, contract
 from hiremart.operators.dedupe import dedupe_by_anchor, keep_greatest
 from hiremart.operators.graph import reachable_pairs
 from hiremart.operators.merge import merge_extracts
@@ -48,6 +48,19 @@ def test_conform_fills_then_coerces(spark):
     assert [r[4] for r in got] == ["", ""]
 
 
+def test_conform_reads_values_by_their_own_type(spark):
+    spec = contract("k", ("k", "int", 0), ("flag", "boolean", False), ("code", "str", ""))
+    df = spark.createDataFrame([(1, "yes", 7), (2, "maybe", None), (3, None, 8), (4, "TRUE", 9)], "k int, flag string, code int")
+    assert _rows(conform(df, spec), "k") == [(1, None, "7"), (2, None, ""), (3, False, "8"), (4, True, "9")]
+
+
+def test_conform_records_merges_fills_and_coerces(spark):
+    spec = contract("k", ("k", "int", 0), ("n", "int", 0), ("flag", "boolean", False), ("absent", "str", "-"))
+    first = spark.createDataFrame([(1, "5", "true"), (2, "6", "no")], "k int, n string, flag string")
+    second = spark.createDataFrame([(1, None, "late"), (3, "7", "late")], "k int, n string, note string")
+    assert _rows(conform_records(spec, [first, second]), "k") == [(1, 0, True, "-"), (2, 6, None, "-"), (3, 7, False, "-")]
+
+
 @pytest.mark.parametrize("count,sizes", [(0, []), (1, [1]), (500, [500]), (501, [500, 1]),
                                          (1234, [500, 500, 234])])
 def test_batches_of_500(spark, count, sizes):

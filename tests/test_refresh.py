@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import normalise
-from hiremart.jobs.batched import load_in_batches, run_audit
+from hiremart.jobs.batched import abandon_run, load_in_batches, run_audit
 from hiremart.jobs.refresh import (RefreshFailed, audit_table, create_tenant, read_mart, refresh_mart,
                                    refresh_tenant)
 from hiremart.plans.marts import qualified_apls_mart
@@ -88,11 +88,11 @@ def test_batched_load_resumes_and_matches_clean_refresh(spark, data_dir, tmp_pat
     source = os.path.join(data_dir, "sf0.01")
     clean = _rows(qualified_apls_mart(sources(spark, source)))
     dest = create_tenant(spark, str(tmp_path / "dest")).path
-    run_dir, done = load_in_batches(spark, source, dest, waves=4, max_waves=1)
+    run_dir, done = load_in_batches(spark, source, dest, batches_per_wave=1, max_waves=1)
     assert not done and read_mart(spark, dest, "qualified_apls").count() == 0
     # A wave left half-written by a stop: files without the commit marker.
     spark.createDataFrame([(1,)], "apl_id bigint").write.parquet(f"{run_dir}/waves/w00001")
-    again, done = load_in_batches(spark, source, dest, waves=4)
+    again, done = load_in_batches(spark, source, dest)
     assert again == run_dir and done
     assert _rows(read_mart(spark, dest, "qualified_apls")) == clean
     audit = run_audit(spark, run_dir)
@@ -122,10 +122,54 @@ def test_key_range_restriction_equals_filtering_the_whole_mart(spark, data_dir,
 def test_one_wave_per_batch_resumes_at_the_first_unfinished_batch(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "sf0.01")
     dest = create_tenant(spark, str(tmp_path / "dest")).path
-    run_dir, done = load_in_batches(spark, source, dest, waves=1000, max_waves=3)
+    run_dir, done = load_in_batches(spark, source, dest, batches_per_wave=1, max_waves=3)
     audit = run_audit(spark, run_dir).orderBy("batch_id").collect()
-    assert not done and [r["status"] for r in audit[:4]] == ["Success"] * 3 + ["Pending"]
-    again, done = load_in_batches(spark, source, dest, waves=1000)
+    assert not done and [r["status"] for r in audit[:4]] == ["Staged"] * 3 + ["Pending"]
+    again, done = load_in_batches(spark, source, dest)
     assert again == run_dir and done
     assert _rows(read_mart(spark, dest, "qualified_apls")) == _rows(qualified_apls_mart(sources(spark, source)))
     assert {r["status"] for r in run_audit(spark, run_dir).collect()} == {"Success"}
+
+
+def test_a_run_is_resumed_for_its_own_source_only(spark, small_source, data_dir, tmp_path):
+    other = os.path.join(data_dir, "sf0.001")
+    dest = create_tenant(spark, str(tmp_path / "dest")).path
+    stopped, done = load_in_batches(spark, os.path.join(data_dir, "sf0.01"), dest, batches_per_wave=1, max_waves=1)
+    assert not done
+    run_dir, done = load_in_batches(spark, other, dest)
+    assert done and run_dir != stopped
+    assert _rows(read_mart(spark, dest, "qualified_apls")) == _rows(qualified_apls_mart(sources(spark, other)))
+    abandon_run(spark, stopped)
+    again, done = load_in_batches(spark, os.path.join(data_dir, "sf0.01"), dest, batches_per_wave=1, max_waves=1)
+    assert again not in (stopped, run_dir) and not done
+
+
+def test_no_batch_succeeds_before_its_rows_are_published(spark, data_dir, tmp_path, monkeypatch):
+    from hiremart.jobs import batched
+    source = os.path.join(data_dir, "sf0.001")
+    dest = create_tenant(spark, str(tmp_path / "dest")).path
+
+    def fail(*_):
+        raise RuntimeError("the destination is gone")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(batched, "upsert", fail)
+        with pytest.raises(RuntimeError):
+            load_in_batches(spark, source, dest)
+    run_dir = batched.open_run(spark, source, dest, "qualified_apls")
+    assert {r["status"] for r in run_audit(spark, run_dir).collect()} == {"Staged"}
+    assert load_in_batches(spark, source, dest) == (run_dir, True)
+    assert {r["status"] for r in run_audit(spark, run_dir).collect()} == {"Success"}
+
+
+def test_audit_time_does_not_depend_on_the_session_time_zone(spark, small_source, tmp_path):
+    import datetime as dt
+    dest = create_tenant(spark, str(tmp_path / "dest")).path
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        refresh_tenant(spark, small_source, dest, marts=("position",))
+        finished = audit_table(spark, dest).select(F.unix_micros("finished_at")).first()[0] / 1e6
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert abs(finished - dt.datetime.now(dt.timezone.utc).timestamp()) < 600
