@@ -1,7 +1,7 @@
 """Remove repeated and nearly repeated lines across documents.
 
-Lines are compared by their words alone: case, punctuation and spacing do not
-count.  Equal lines are grouped first.  Each distinct line then gets a 64-bit
+Lines are compared by their words alone: case, spacing and the marks .,;:!? do
+not count.  Equal lines are grouped first.  Each distinct line then gets a 64-bit
 SimHash of its words, cut into four blocks.  Lines within ``RADIUS`` = 2 bits of
 each other agree in at least two blocks, so they meet under one of the six keys
 that pairs of blocks form.  Lines that meet are linked if their words' edit
@@ -35,7 +35,12 @@ _MOST_WORDS = 1_000_000  # a longer line is compared for equality only
 
 
 def _words(line: str) -> Column:
-    return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    text = F.lower(line)
+    for mark in ".,;:!?":
+        text = F.replace(text, F.lit(mark), F.lit(""))
+    for space in "\t\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -50,9 +55,9 @@ def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     place = ["doc_id", "text_key", "at", "line"]
     worded = _lines(docs).select("doc_id", "text_key", "at", _words("content").alias("words")).where(F.size("words") >= min_words)
-    line = F.xxhash64("words")
-    hashed = worded.select("doc_id", "text_key", "at", line.alias("line"), F.explode(
-        F.when(F.size("words") <= _MOST_WORDS, F.col("words")).otherwise(F.array(line.cast("string")))).alias("word"))
+    # The line's own hash is taken before its words become rows, or it would be taken again for each of them.
+    hashed = worded.withColumn("line", F.xxhash64("words")).select(*place, F.explode(
+        F.when(F.size("words") <= _MOST_WORDS, F.col("words")).otherwise(F.array(F.col("line").cast("string")))).alias("word"))
     # Sum k counts the bits k, k + 22 and k + 44.
     bits = [sum(F.shiftleft(F.shiftrightunsigned("hash", k + _SUMS * n).bitwiseAND(F.lit(1).cast("bigint")), _COUNTER * n)
                 for n in range(3) if k + _SUMS * n < 64) for k in range(_SUMS)]
@@ -113,12 +118,17 @@ def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIM
                  .where("low <> high").select("key"))
     rest = written(grouped.join(open_keys, "key"), "rest")
     others = rest.select("key", F.col("line").alias("b"), F.col("code").alias("other_code"), F.col("component").alias("other"))
+    # What differs in component alone can still be linked; the groups that such links join are merged by component.
     apart = rest.join(others, (rest["key"] == others["key"]) & (F.col("line") < F.col("b")) & (F.col("component") != F.col("other")) & near)
     more = written(_similar(apart.select(F.col("line").alias("a"), "b").distinct(), words, similarity), "links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more)).withColumnRenamed("node", "line")
-
     rooted = lines.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    if not more.isEmpty():
+        of_line = rooted.select("line", "component")
+        bridges = (more.join(of_line.withColumnsRenamed({"line": "a", "component": "from"}), "a")
+                   .join(of_line.withColumnsRenamed({"line": "b", "component": "to"}), "b"))
+        merged = connected_components(bridges.select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
+        merged = merged.withColumnsRenamed({"node": "component", "component": "merged"})
+        rooted = (rooted.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged"))
     kept = rooted.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("total")).where("total > 1")
     return rooted.select("line", "component").join(kept, "component").select("line", "kept")
 

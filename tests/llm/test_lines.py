@@ -22,7 +22,7 @@ def edits(a: list[str], b: list[str]) -> int:
 
 def expected_texts(docs: list[tuple[int, str]], code: dict[str, int]) -> dict[int, str]:
     """Keep the first line of each group that near codes and similar words connect."""
-    clean = lambda line: " ".join(re.findall(r"[^\W_]+", line.lower()))
+    clean = lambda line: " ".join(re.sub("[.,;:!?]", "", line.lower()).split())
     known = sorted({clean(x) for _, t in docs for x in t.split("\n") if len(clean(x).split()) >= 3})
     root = {x: x for x in known}
 
@@ -62,7 +62,7 @@ def test_removal_matches_brute_force(table):
     frame = table(docs, "doc_id long, text string")
     codes = lines.line_occurrences(frame).collect()
     texts = dict(docs)
-    code = {" ".join(re.findall(r"[^\W_]+", texts[r["doc_id"]].split("\n")[r["at"]].lower())): r["code"] & (1 << 64) - 1 for r in codes}
+    code = {" ".join(re.sub("[.,;:!?]", "", texts[r["doc_id"]].split("\n")[r["at"]].lower()).split()): r["code"] & (1 << 64) - 1 for r in codes}
     result = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(frame).collect()}
     expected = expected_texts(docs, code)
     assert result == expected
