@@ -123,11 +123,10 @@ def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIM
     more = written(_similar(apart.select(F.col("line").alias("a"), "b").distinct(), words, similarity), "links")
     rooted = lines.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     if not more.isEmpty():
-        of_line = rooted.select("line", "component")
-        bridges = (more.join(of_line.withColumnsRenamed({"line": "a", "component": "from"}), "a")
-                   .join(of_line.withColumnsRenamed({"line": "b", "component": "to"}), "b"))
+        bridges = (more.join(rooted.select(F.col("line").alias("a"), F.col("component").alias("from")), "a")
+                   .join(rooted.select(F.col("line").alias("b"), F.col("component").alias("to")), "b"))
         merged = connected_components(bridges.select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
-        merged = merged.withColumnsRenamed({"node": "component", "component": "merged"})
+        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
         rooted = (rooted.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component")).drop("merged"))
     kept = rooted.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("total")).where("total > 1")
     return rooted.select("line", "component").join(kept, "component").select("line", "kept")

@@ -69,6 +69,22 @@ def test_removal_matches_brute_force(table):
     assert any(len(set(t.split("\n"))) < 6 for t in expected.values())
 
 
+def test_chains_of_variants_are_followed_to_their_end(table):
+    """Each line differs from the one before in a word, so the first and last share little."""
+    rng = random.Random(9)
+    docs = []
+    for chain in range(6):
+        words = [f"c{chain}w{rng.randrange(500)}" for _ in range(150)]
+        for step in range(20):
+            words[(step * 7) % 150] = f"new{step}"
+            docs.append((len(docs), " ".join(words)))
+    frame, texts = table(docs, "doc_id long, text string"), dict(docs)
+    code = {texts[r["doc_id"]]: r["code"] & (1 << 64) - 1 for r in lines.line_occurrences(frame).collect()}
+    expected = expected_texts(docs, code)
+    assert {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(frame).collect()} == expected
+    assert sum(t == "" for t in expected.values()) > 20
+
+
 def test_simhash_is_the_majority_of_word_hashes(table):
     rng = random.Random(1)
     texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(n)) for n in (3, 4, 60, 5000)]
