@@ -134,7 +134,10 @@ def run_nps_upsert(spark: SparkSession, landing: str, source_root: str, out_dir:
         # A re-delivered evaluation may arrive twice in one micro-batch: keep
         # its latest arrival so the upsert sees each eval_id once.
         latest = keep_greatest(batch, ["eval_id"], ["ingested_at"])
-        return shape_nps(latest, applications_in_scope(src.application, src.opening), src.step_status)
+        # Only the batch's own applications go on to the scope and the mart's joins.
+        ids = latest.select(F.col("application_id").alias("app_id")).distinct()
+        own = src.application.join(ids, "app_id", "left_semi")
+        return shape_nps(latest, applications_in_scope(own, src.opening), src.step_status)
 
     stream = arrival_stream(spark, landing, "evaluation", files_per_trigger)
     run_until_drained(stream, table, "eval_id", f"{out_dir}/_checkpoints/nps", "append", shape)

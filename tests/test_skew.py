@@ -56,7 +56,6 @@ def skew_handling(spark):
 
 
 @pytest.mark.parametrize("name,fn", [
-    ("refresh_qualified_apls", runs.refresh_qualified_apls),
     ("refresh_nps", runs.refresh_nps),
     ("funnel_durations_by_opening", reports.funnel_durations_by_opening),
     ("approx_distinct_applicants_per_opening", reports.approx_distinct_applicants_per_opening),
@@ -73,3 +72,19 @@ def test_skewed_requisition_sample_is_whole(spark, skewed_tenant, skew_handling)
     for row in rows:
         per_opening[row["opening_id"]] = per_opening.get(row["opening_id"], 0) + 1
     assert per_opening[1] == 5 and len(per_opening) == 30 and all(n == 5 for n in per_opening.values())
+
+
+def test_skewed_requisition_keeps_every_application_in_the_mart(spark, skewed_tenant, skew_handling):
+    """Public requisitions are 1 and every seventh; each application there has one row."""
+    rows = runs.refresh_qualified_apls(spark, skewed_tenant).select("apl_id", "rid", "gender").collect()
+    openings = {i: 1 if i % 3 == 0 else 2 + i % 29 for i in range(3000)}
+    genders = ["female", "male", None]
+    assert sorted(map(tuple, rows)) == [(i, o, genders[i % 700 % 3]) for i, o in openings.items() if o == 1 or o % 7 == 0]
+
+
+def test_applications_are_counted_before_they_meet_their_requisition(spark, skewed_tenant, skew_handling):
+    for report in (reports.top_hiring_managers, reports.requisition_time_to_first_join):
+        plan = report(spark, skewed_tenant)._jdf.queryExecution().executedPlan().toString()
+        scan = plan[:plan.index("application.parquet")].splitlines()
+        above = [line for line in scan if "Exchange hashpartitioning(opening_id" in line or "partial_count" in line]
+        assert "partial_count" in above[-1]
