@@ -1,8 +1,9 @@
 """Remove repeated and nearly repeated lines across documents.
 
-Lines are compared by their words alone: case, spacing and the marks .,;:!? do
+Lines are compared by their words alone: case, spacing and ASCII punctuation do
 not count.  Equal lines are grouped first.  Each distinct line then gets a 64-bit
-SimHash of its words, cut into four blocks.  Lines within ``RADIUS`` = 2 bits of
+SimHash of its different words, cut into four blocks; were repeats counted, lines
+that one word or mark fills would all look alike.  Lines within ``RADIUS`` = 2 bits of
 each other agree in at least two blocks, so they meet under one of the six keys
 that pairs of blocks form.  Lines that meet are linked if their words' edit
 similarity is high enough, and of each connected group one occurrence stays.
@@ -17,6 +18,7 @@ The work is done by DataFrame expressions alone.
 from __future__ import annotations
 
 from itertools import combinations
+from string import punctuation
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ _MOST_WORDS = 1_000_000  # a longer line is compared for equality only
 
 def _words(line: str) -> Column:
     text = F.lower(line)
-    for mark in ".,;:!?":
+    for mark in punctuation:
         text = F.replace(text, F.lit(mark), F.lit(""))
     for space in "\t\r":
         text = F.replace(text, F.lit(space), F.lit(" "))
@@ -50,14 +52,14 @@ def _lines(docs: DataFrame) -> DataFrame:
 def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every line with at least ``min_words`` words: where it stands, ``line`` (a hash of its words) and its SimHash ``code``.
 
-    Bit i of the code is set if it is set in over half of the words' hashes.
+    Bit i of the code is set if it is set in over half of the different words' hashes.
     Rows with equal id and text count once.
     """
     place = ["doc_id", "text_key", "at", "line"]
     worded = _lines(docs).select("doc_id", "text_key", "at", _words("content").alias("words")).where(F.size("words") >= min_words)
     # The line's own hash is taken before its words become rows, or it would be taken again for each of them.
     hashed = worded.withColumn("line", F.xxhash64("words")).select(*place, F.explode(
-        F.when(F.size("words") <= _MOST_WORDS, F.col("words")).otherwise(F.array(F.col("line").cast("string")))).alias("word"))
+        F.when(F.size("words") <= _MOST_WORDS, F.array_distinct("words")).otherwise(F.array(F.col("line").cast("string")))).alias("word"))
     # Sum k counts the bits k, k + 22 and k + 44.
     bits = [sum(F.shiftleft(F.shiftrightunsigned("hash", k + _SUMS * n).bitwiseAND(F.lit(1).cast("bigint")), _COUNTER * n)
                 for n in range(3) if k + _SUMS * n < 64) for k in range(_SUMS)]

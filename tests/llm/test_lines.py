@@ -22,7 +22,7 @@ def edits(a: list[str], b: list[str]) -> int:
 
 def expected_texts(docs: list[tuple[int, str]], code: dict[str, int]) -> dict[int, str]:
     """Keep the first line of each group that near codes and similar words connect."""
-    clean = lambda line: " ".join(re.sub("[.,;:!?]", "", line.lower()).split())
+    clean = lambda line: " ".join(re.sub("[!-/:-@[-`{-~]", "", line.lower()).split())
     known = sorted({clean(x) for _, t in docs for x in t.split("\n") if len(clean(x).split()) >= 3})
     root = {x: x for x in known}
 
@@ -62,7 +62,7 @@ def test_removal_matches_brute_force(table):
     frame = table(docs, "doc_id long, text string")
     codes = lines.line_occurrences(frame).collect()
     texts = dict(docs)
-    code = {" ".join(re.sub("[.,;:!?]", "", texts[r["doc_id"]].split("\n")[r["at"]].lower()).split()): r["code"] & (1 << 64) - 1 for r in codes}
+    code = {" ".join(re.sub("[!-/:-@[-`{-~]", "", texts[r["doc_id"]].split("\n")[r["at"]].lower()).split()): r["code"] & (1 << 64) - 1 for r in codes}
     result = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(frame).collect()}
     expected = expected_texts(docs, code)
     assert result == expected
@@ -85,14 +85,14 @@ def test_chains_of_variants_are_followed_to_their_end(table):
     assert sum(t == "" for t in expected.values()) > 20
 
 
-def test_simhash_is_the_majority_of_word_hashes(table):
+def test_simhash_is_the_majority_of_different_words(table):
     rng = random.Random(1)
     texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(n)) for n in (3, 4, 60, 5000)]
     hashes = {r["w"]: r["h"] for r in table([(w,) for t in texts for w in t.split()], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
     found = lines.line_occurrences(table(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert len(found) == len(texts)
     for r in found:
-        own = [hashes[w] for w in texts[r["doc_id"]].split()]
+        own = [hashes[w] for w in set(texts[r["doc_id"]].split())]
         assert r["code"] & (1 << 64) - 1 == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in own) > len(own))
 
 
@@ -105,3 +105,9 @@ def test_odd_rows(table):
     assert sorted(map(tuple, result.collect()), key=str) == sorted(
         [(None, "", "a", 1), rows[1] + (0,), rows[2] + (0,), (5, "", None, 1), (6, None, "c", 0), (7, "", "d", 0), (8, "", "e", 2)], key=str)
     assert lines.remove_repeated_lines(table([], "doc_id long, text string")).count() == 0
+
+
+def test_lines_that_one_mark_or_word_fills_stay_apart(table):
+    rng = random.Random(3)
+    rows = [(i, f" {fill} ".join(f"w{rng.randrange(10**6)}" for _ in range(12))) for i in range(40) for fill in ["|" if i % 2 else "the the"]]
+    assert lines.remove_repeated_lines(table(rows, "doc_id long, text string")).where("lines_removed > 0").isEmpty()
