@@ -28,6 +28,7 @@ from hiremart.sources.tenant import REQUISITION_BROADCAST_MAX_ROWS, sources
 
 HIRED_APPLICATION_STATUS = 12
 IN_PROGRESS_APPLICATION_STATUS = 11
+FIRST_STEP = 701  # of an application without any transition
 
 
 def _rate(numerator, denominator):
@@ -449,3 +450,72 @@ def time_in_step(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.count("left_at").alias("exits"),
                  (F.avg(F.when(F.col("left_at").isNotNull(), millis)) / F.lit(3600000.0)).alias("avg_hours")))
+
+
+def requisition_time_to_fill(spark: SparkSession, root: str,
+                             as_of: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    """Per requisition approved by ``as_of``: days from its first approval to its first hire, or its age so far.
+
+    A hire is an application with status hired (12) whose offer was accepted
+    by ``as_of``.  Requisitions without one are open while active, and their
+    days run to ``as_of``; the others have ended and have none.  Days are whole
+    24-hour periods, 0 when the hire came before the approval.
+    """
+    src = sources(spark, root, "opening", "open_state_hist", "application")
+    cut_off = F.lit(as_of).cast("timestamp_ntz")
+    approvals = (history.opening_first_approval(src.open_state_hist).where(F.col("first_approved_at") <= cut_off)
+                 .select("opening_id", "first_approved_at"))
+    hires = (src.application.where((F.col("status_id") == HIRED_APPLICATION_STATUS)
+                                   & (F.col("offer_acceptance_date") <= cut_off))
+             .groupBy("opening_id").agg(F.min("offer_acceptance_date").alias("first_hired_at")))
+    active = F.coalesce(scope.status_in("status_id", scope.ACTIVE_OPENING_STATUSES), F.lit(False))
+    state = F.when(F.col("first_hired_at").isNotNull(), "filled").when(active, "open").otherwise("ended")
+    until = F.when(state == "filled", F.col("first_hired_at")).when(state == "open", cut_off)
+    days = F.greatest(whole_days_toward_zero(F.col("first_approved_at"), until), F.lit(0))
+    return (src.opening.select("opening_id", "status_id").join(approvals, "opening_id", "inner")
+            .join(hires, "opening_id", "left")
+            .select("opening_id", "first_approved_at", "first_hired_at", state.alias("state"),
+                    F.when(until.isNotNull(), days).cast("long").alias("days")))
+
+
+def applications_by_step_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Applications that stood at each workflow step at every month's end, rebuilt from the history.
+
+    An application enters a step's count in the month of its last transition
+    there and leaves it with the next month that has one, or in the month it
+    ended.  Only these changes are summed, and running totals over the few
+    (step, month) sums give the counts, so no application is repeated per month.
+    """
+    src = sources(spark, root, "application", "application_state_history", "step_status")
+
+    def month(column):
+        return (F.year(column) * 12 + F.month(column) - 1).cast("int")
+
+    last_month = src.application.agg(F.max(month("created_date"))).first()[0]
+    ended = F.when(~F.col("status_id").eqNullSafe(IN_PROGRESS_APPLICATION_STATUS),
+                   month(F.coalesce("last_status_change_date", "created_date")))
+    stays = (src.application.where(F.col("created_date").isNotNull())
+             .select("app_id", month("created_date").alias("created"),
+                     F.coalesce(ended, F.lit(last_month) + 1).alias("gone")).distinct().where("created < gone"))
+    moves = (src.application_state_history.where(F.col("state_change_date").isNotNull())
+             .groupBy("app_id", month("state_change_date").alias("moved"))
+             .agg(F.max(F.struct("state_change_date", "to_step")).alias("last")))
+    first = stays.select("app_id", F.col("created").alias("month"), "gone",
+                         F.struct(F.lit(None).cast("timestamp_ntz").alias("state_change_date"),
+                                  F.lit(FIRST_STEP).cast("int").alias("to_step")).alias("last"))
+    later = stays.join(moves, "app_id").select("app_id", F.greatest("created", "moved").alias("month"), "gone", "last")
+    order = Window.partitionBy("app_id").orderBy("month")
+    steps = (first.union(later).where("month < gone").groupBy("app_id", "gone", "month").agg(F.max("last").alias("last"))
+             .select(F.col("last.to_step").alias("step_id"), "month",
+                     F.coalesce(F.lead("month").over(order), "gone").alias("until")))
+    changes = (steps.select("step_id", F.explode(F.array(F.struct(F.col("month"), F.lit(1).alias("n")),
+                                                         F.struct(F.col("until").alias("month"), F.lit(-1).alias("n")))).alias("c"))
+               .groupBy("step_id", "c.month").agg(F.sum("c.n").alias("n")))
+    by_step = Window.partitionBy("step_id").orderBy("month")
+    totals = (changes.withColumn("applications", F.sum("n").over(by_step))
+              .withColumn("through", F.least(F.coalesce(F.lead("month").over(by_step) - 1, F.lit(last_month)), F.lit(last_month)))
+              .where("applications > 0 and month <= through")
+              .select("step_id", "applications", F.explode(F.sequence("month", "through")).alias("month")))
+    names = src.step_status.select(F.col("status_id").alias("step_id"), F.col("status_name").alias("step_name"))
+    day = F.last_day(F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)))
+    return totals.join(names, "step_id", "left").select(day.alias("month_end"), "step_id", "step_name", "applications")
