@@ -1,12 +1,15 @@
 """Remove repeated and nearly repeated lines across documents.
 
 Lines are compared by their words alone: case, spacing and ASCII punctuation do
-not count.  Equal lines are grouped first.  Each distinct line then gets a 64-bit
-SimHash of its different words, cut into four blocks; were repeats counted, lines
-that one word or mark fills would all look alike.  Lines within ``RADIUS`` = 2 bits of
-each other agree in at least two blocks, so they meet under one of the six keys
-that pairs of blocks form.  Lines that meet are linked if their words' edit
-similarity is high enough, and of each connected group one occurrence stays.
+not count.  Equal lines are grouped first.  Distinct lines are linked if the edit
+similarity of their words is high enough, and of each connected group one
+occurrence stays.
+
+Lines that may be similar meet under a pair of neighbouring words.  An edit
+breaks two such pairs at most, so of a line's pairs in any fixed order, one of
+the first few also stands among the first few of every similar line.  Long pairs
+come first, as they are rare.  Where very many lines meet under one pair, they
+must share a second one too.
 
 A key may gather very many variants of one line.  They are compared with the
 most frequent line under the key first.  What that connects needs no further
@@ -17,7 +20,6 @@ The work is done by DataFrame expressions alone.
 
 from __future__ import annotations
 
-from itertools import combinations
 from string import punctuation
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,14 +28,13 @@ from pyspark.sql import functions as F
 from hiremart.llm.components import connected_components
 from hiremart.llm.tables import read_table, small, written
 
-RADIUS = 2
 SIMILARITY = 0.8
 MIN_WORDS = 3  # shorter lines recur by chance and always stay
 
-# Counters of 21 bits, three in a 64-bit sum, count the bits of a line's words.
-_COUNTER = 21
-_SUMS = 22
-_MOST_WORDS = 1_000_000  # a longer line is compared for equality only
+# Keys of a line.  At a similarity of 0.8 lines of up to 29 words need no more; of two longer ones that
+# are just similar enough, fewer than one pair in ten thousand has no key in common.
+KEYS = 12
+CROWD = 64  # lines under one key, from which a second one is asked for
 
 
 def _words(line: str) -> Column:
@@ -49,40 +50,60 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "content"))
 
 
-def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every line with at least ``min_words`` words: where it stands, ``line`` (a hash of its words) and its SimHash ``code``.
+def _keys(words: Column, similarity: float) -> Column:
+    """Hashes of the line's first neighbouring words, the longest first; the last word also has the line's end as neighbour."""
+    length = lambda word: F.coalesce(F.octet_length(word), F.lit(0))
+    key = lambda a, b: F.shiftleft(F.lit(63).cast("bigint") - F.least(length(a) + length(b), F.lit(63)), 57).bitwiseOR(
+        F.shiftrightunsigned(F.xxhash64(a, b), 7))
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), key)
+    broken = F.floor(F.size(words) * (2 * (1 - similarity)) + 1e-9).cast("int")
+    # A line so short that one edit is too much has equals only.
+    return F.when(F.size(words) * (1 - similarity) / similarity + 1e-9 >= 1, F.slice(
+        F.sort_array(F.array_distinct(pairs)), F.lit(1), F.least(broken + 1, F.lit(KEYS)))).otherwise(F.array().cast("array<bigint>"))
+
+
+def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """Every line with at least ``min_words`` words: where it stands, ``line`` (a hash of its words), and what similar lines share.
 
-    Bit i of the code is set if it is set in over half of the different words' hashes.
-    Rows with equal id and text count once.
+    ``size`` counts its words, bit i of ``parity`` is set if an odd number of
+    them hash to i, and two similar lines have one of their ``keys`` in common.
     """
-    place = ["doc_id", "text_key", "at", "line"]
-    worded = _lines(docs).select("doc_id", "text_key", "at", _words("content").alias("words")).where(F.size("words") >= min_words)
-    # The line's own hash is taken before its words become rows, or it would be taken again for each of them.
-    hashed = worded.withColumn("line", F.xxhash64("words")).select(*place, F.explode(
-        F.when(F.size("words") <= _MOST_WORDS, F.array_distinct("words")).otherwise(F.array(F.col("line").cast("string")))).alias("word"))
-    # Sum k counts the bits k, k + 22 and k + 44.
-    bits = [sum(F.shiftleft(F.shiftrightunsigned("hash", k + _SUMS * n).bitwiseAND(F.lit(1).cast("bigint")), _COUNTER * n)
-                for n in range(3) if k + _SUMS * n < 64) for k in range(_SUMS)]
-    counted = (hashed.select(*place, F.xxhash64("word").alias("hash")).groupBy(*place)
-               .agg(F.count("*").alias("n"), *(F.sum(b).alias(f"s{k}") for k, b in enumerate(bits))))
-    code = F.lit(0).cast("bigint")
-    for bit in range(64):
-        ones = F.shiftrightunsigned(f"s{bit % _SUMS}", _COUNTER * (bit // _SUMS)).bitwiseAND(F.lit((1 << _COUNTER) - 1).cast("bigint"))
-        value = F.lit((1 << bit) - (1 << 64 if bit == 63 else 0)).cast("bigint")
-        code = code.bitwiseOR(F.when(ones * 2 > F.col("n"), value).otherwise(F.lit(0).cast("bigint")))
-    return counted.select(*place, code.alias("code"))
+    flip = lambda bits, word: bits.bitwiseXOR(F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), F.xxhash64(word).bitwiseAND(F.lit(63).cast("bigint")).cast("int")))
+    described = lambda words: F.struct(
+        F.xxhash64(words).alias("line"), F.size(words).alias("size"),
+        F.aggregate(words, F.lit(0).cast("bigint"), flip).alias("parity"), _keys(words, similarity).alias("keys"))
+    # Within one expression a line is split into words once.
+    found = F.transform(F.filter(F.array(_words("content")), lambda words: F.size(words) >= min_words), described)
+    return _lines(docs).select("doc_id", "text_key", "at", F.explode(found).alias("found")).select("doc_id", "text_key", "at", "found.*")
 
 
 def _bucketed(lines: DataFrame) -> DataFrame:
-    """Lines that share the key of some pair of blocks with another one, once per such key."""
-    block = [F.shiftrightunsigned("code", 16 * b).bitwiseAND(F.lit(0xFFFF).cast("bigint")) for b in range(4)]
-    keys = [F.shiftleft(block[a], 16).bitwiseOR(block[b]) + (F.lit(n).cast("bigint") * (1 << 32))
-            for n, (a, b) in enumerate(combinations(range(4), 2))]
-    keyed = lines.select("line", "code", "copies", F.explode(F.array(*keys)).alias("key"))
+    """Lines that share a key with another one, once per such key."""
+    keyed = lines.select("line", "size", "parity", "copies", F.explode("keys").alias("key"))
     shared = written(keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key"), "keys")
     return keyed.join(small(shared), "key")
 
 
+def _may_be_similar(similarity: float) -> Column:
+    """Whether a line and the ``other`` one differ in no more words than similar lines can."""
+    edits = F.greatest("size", "other_size") * (1 - similarity) + 1e-9
+    return (F.abs(F.col("size") - F.col("other_size")) <= edits) & (
+        F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * edits)
+
+
+def _parted(crowded: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Rows of crowded keys, once for each later key of their line, with both as the new key.
+
+    Similar lines share two keys, unless one pair of words fills most of a line; such lines also meet under it alone.
+    """
+    filled = F.size("keys") <= F.floor(F.col("size") * (2 * (1 - similarity)) + 1e-9)
+    later = F.filter("keys", lambda k: k > F.col("key"))
+    alone = F.when(filled & (F.size("keys") < KEYS), F.array(F.col("key"))).otherwise(F.array().cast("array<bigint>"))
+    return (crowded.join(lines.select("line", "keys"), "line").withColumn("second", F.explode(F.concat(later, alone)))
+            .withColumn("key", F.xxhash64("key", "second")).select(*crowded.columns))
+
+
 def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """The pairs of lines (a, b) whose word edit similarity reaches ``similarity``."""
     left = words.select(F.col("line").alias("a"), F.col("letters").alias("a_words"))
@@ -103,25 +124,32 @@ def _letters(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``line`` and ``kept`` (the one occurrence to keep) for every line that occurs more than once, or nearly so."""
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "at")
-    lines = written(
-        occurrences.groupBy("line", "code").agg(F.count("*").alias("copies"), F.min(place).alias("first")), "lines")
+    lines = written(occurrences.groupBy("line").agg(
+        F.first("size").alias("size"), F.first("parity").alias("parity"), F.first("keys").alias("keys"),
+        F.count("*").alias("copies"), F.min(place).alias("first")), "lines")
     buckets = written(_bucketed(lines), "buckets")
     words = _letters(docs, lines.join(buckets.select("line").distinct(), "line"))
 
-    near = F.bit_count(F.col("code").bitwiseXOR(F.col("other_code"))) <= RADIUS
-    centres = buckets.groupBy("key").agg(F.max(F.struct("copies", "line", "code")).alias("centre")).select(
-        "key", F.col("centre.line").alias("b"), F.col("centre.code").alias("other_code"))
+    near = _may_be_similar(similarity)
+    centres = buckets.groupBy("key").agg(F.max(F.struct("copies", "line", "size", "parity")).alias("centre")).select(
+        "key", F.col("centre.line").alias("b"), F.col("centre.size").alias("other_size"), F.col("centre.parity").alias("other_parity"))
     spokes = buckets.join(centres, "key").where(near & (F.col("line") != F.col("b"))).select(F.col("line").alias("a"), "b")
     links = written(_similar(spokes.distinct(), words, similarity), "links")
     groups = connected_components(links).withColumnRenamed("node", "line")
 
+    def still_open(rows: DataFrame) -> DataFrame:
+        keys = (rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+                .where("low <> high").select("key", "members"))
+        return written(rows.join(keys, "key"), "rest")
+
     grouped = written(buckets.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line")), "grouped")
-    open_keys = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low <> high").select("key"))
-    rest = written(grouped.join(open_keys, "key"), "rest")
-    others = rest.select("key", F.col("line").alias("b"), F.col("code").alias("other_code"), F.col("component").alias("other"))
+    rest = still_open(grouped)
+    parted = still_open(written(_parted(rest.where(F.col("members") > CROWD).drop("members"), lines, similarity), "parted"))
+    rest = rest.where(F.col("members") <= CROWD).unionByName(parted)
+    others = rest.select(F.col("key").alias("other_key"), F.col("line").alias("b"), F.col("size").alias("other_size"),
+                         F.col("parity").alias("other_parity"), F.col("component").alias("other"))
     # What differs in component alone can still be linked; the groups that such links join are merged by component.
-    apart = rest.join(others, (rest["key"] == others["key"]) & (F.col("line") < F.col("b")) & (F.col("component") != F.col("other")) & near)
+    apart = rest.join(others, (F.col("key") == F.col("other_key")) & (F.col("line") < F.col("b")) & (F.col("component") != F.col("other")) & near)
     more = written(_similar(apart.select(F.col("line").alias("a"), "b").distinct(), words, similarity), "links")
     rooted = lines.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     if not more.isEmpty():
@@ -143,7 +171,7 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarit
     row with an empty text; a null text stays null.  Rows with equal id and text
     count as one document, and each is cut alike.
     """
-    occurrences = written(line_occurrences(docs, min_words), "occurrences")
+    occurrences = written(line_occurrences(docs, min_words, similarity), "occurrences")
     groups = written(line_groups(docs, occurrences, similarity), "groups")
     gone = (occurrences.select("line", "doc_id", "text_key", "at").join(groups, "line")
             .where(~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ def edits(a: list[str], b: list[str]) -> int:
     return row[-1]
 
 
-def expected_texts(docs: list[tuple[int, str]], code: dict[str, int]) -> dict[int, str]:
-    """Keep the first line of each group that near codes and similar words connect."""
+def expected_texts(docs: list[tuple[int, str]]) -> dict[int, str]:
+    """Keep the first line of each group that similar words connect."""
     clean = lambda line: " ".join(re.sub("[!-/:-@[-`{-~]", "", line.lower()).split())
     known = sorted({clean(x) for _, t in docs for x in t.split("\n") if len(clean(x).split()) >= 3})
     root = {x: x for x in known}
@@ -30,9 +31,11 @@ def expected_texts(docs: list[tuple[int, str]], code: dict[str, int]) -> dict[in
         while root[x] != x:
             x = root[x]
         return x
+    counts = {x: Counter(x.split()) for x in known}
     for a, b in combinations(known, 2):
         size = max(len(a.split()), len(b.split()))
-        if (code[a] ^ code[b]).bit_count() <= 2 and edits(a.split(), b.split()) <= 0.2 * size + 1e-9:
+        # Each word of the longer line without a partner costs an edit, so most pairs need no comparison.
+        if size - (counts[a] & counts[b]).total() <= 0.2 * size + 1e-9 and edits(a.split(), b.split()) <= 0.2 * size + 1e-9:
             root[find(a)] = find(b)
     seen, result = set(), {}
     for doc_id, text in sorted(docs):
@@ -60,11 +63,8 @@ def test_removal_matches_brute_force(table):
             text.append(" ".join(words).upper() + "." if rng.random() < 0.3 else ", ".join(words))
         docs.append((doc_id, "\n".join(text + ["Oh no", "..."])))
     frame = table(docs, "doc_id long, text string")
-    codes = lines.line_occurrences(frame).collect()
-    texts = dict(docs)
-    code = {" ".join(re.sub("[!-/:-@[-`{-~]", "", texts[r["doc_id"]].split("\n")[r["at"]].lower()).split()): r["code"] & (1 << 64) - 1 for r in codes}
     result = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(frame).collect()}
-    expected = expected_texts(docs, code)
+    expected = expected_texts(docs)
     assert result == expected
     assert any(len(set(t.split("\n"))) < 6 for t in expected.values())
 
@@ -78,22 +78,31 @@ def test_chains_of_variants_are_followed_to_their_end(table):
         for step in range(20):
             words[(step * 7) % 150] = f"new{step}"
             docs.append((len(docs), " ".join(words)))
-    frame, texts = table(docs, "doc_id long, text string"), dict(docs)
-    code = {texts[r["doc_id"]]: r["code"] & (1 << 64) - 1 for r in lines.line_occurrences(frame).collect()}
-    expected = expected_texts(docs, code)
+    frame = table(docs, "doc_id long, text string")
+    expected = expected_texts(docs)
     assert {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(frame).collect()} == expected
     assert sum(t == "" for t in expected.values()) > 20
 
 
-def test_simhash_is_the_majority_of_different_words(table):
-    rng = random.Random(1)
-    texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(n)) for n in (3, 4, 60, 5000)]
-    hashes = {r["w"]: r["h"] for r in table([(w,) for t in texts for w in t.split()], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
-    found = lines.line_occurrences(table(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert len(found) == len(texts)
-    for r in found:
-        own = [hashes[w] for w in set(texts[r["doc_id"]].split())]
-        assert r["code"] & (1 << 64) - 1 == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in own) > len(own))
+def test_lines_just_similar_enough_are_found(table):
+    """Every fifth word, or nearly so, is replaced, left out or followed by another."""
+    rng = random.Random(5)
+    vocabulary = [f"{'abcdefgh'[:rng.randrange(1, 9)]}{i}" for i in range(3000)]
+    docs = []
+    for size in (4, 5, 9, 10, 15, 20, 30, 50, 100, 200):
+        for _ in range(12):
+            words = rng.choices(vocabulary, k=size)
+            changed = list(words)
+            for at in sorted(rng.sample(range(size), size // 5), reverse=True):
+                changed[at:at + 1] = rng.choice([["new" + str(rng.randrange(10**6))], [], [changed[at], "more"]])
+            docs += [(len(docs), " ".join(words)), (len(docs) + 1, " ".join(changed))]
+    # All of these share their longest words, and only some are similar.
+    for k in range(100):
+        docs.append((len(docs), " ".join(["extraordinarily incomprehensible", *(f"k{k // 2}x{i}" for i in range(9)), f"end{k}"])))
+    result = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(table(docs, "doc_id long, text string")).collect()}
+    expected = expected_texts(docs)
+    assert sum(t == "" for t in expected.values()) > 130
+    assert result == expected
 
 
 def test_odd_rows(table):
