@@ -1,7 +1,7 @@
 """Remove repeated and nearly repeated lines across documents.
 
 Lines are compared by their words alone: case, spacing and ASCII punctuation do
-not count.  Equal lines are grouped first.  Distinct lines are linked if the edit
+not count, and each character of a script without spaces is a word.  Equal lines are grouped first.  Distinct lines are linked if the edit
 similarity of their words is high enough, and of each connected group one
 occurrence stays.
 
@@ -29,7 +29,12 @@ from hiremart.llm.components import connected_components
 from hiremart.llm.tables import read_table, small, written
 
 SIMILARITY = 0.8
-MIN_WORDS = 3  # shorter lines recur by chance and always stay
+# Lines with fewer words and also fewer letters recur by chance and always stay.
+MIN_WORDS = 3
+MIN_LETTERS = 6
+
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese kana and Chinese characters.
+UNSPACED = r"[\x{E00}-\x{FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}]"
 
 # Keys of a line.  At a similarity of 0.8 lines of up to 29 words need no more; of two longer ones that
 # are just similar enough, fewer than one pair in ten thousand has no key in common.
@@ -43,6 +48,7 @@ def _words(line: str) -> Column:
         text = F.replace(text, F.lit(mark), F.lit(""))
     for space in "\t\r":
         text = F.replace(text, F.lit(space), F.lit(" "))
+    text = F.when(F.octet_length(line) == F.char_length(line), text).otherwise(F.regexp_replace(text, UNSPACED, " $0 "))
     return F.array_remove(F.split(text, " "), "")
 
 
@@ -62,8 +68,9 @@ def _keys(words: Column, similarity: float) -> Column:
         F.sort_array(F.array_distinct(pairs)), F.lit(1), F.least(broken + 1, F.lit(KEYS)))).otherwise(F.array().cast("array<bigint>"))
 
 
-def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """Every line with at least ``min_words`` words: where it stands, ``line`` (a hash of its words), and what similar lines share.
+def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS, min_letters: int = MIN_LETTERS,
+                     similarity: float = SIMILARITY) -> DataFrame:
+    """Every line with at least ``min_words`` words or ``min_letters`` letters: where it stands, ``line`` (a hash of its words), and what similar lines share.
 
     ``size`` counts its words, bit i of ``parity`` is set if an odd number of
     them hash to i, and two similar lines have one of their ``keys`` in common.
@@ -74,7 +81,8 @@ def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS, similarity: fl
         F.xxhash64(words).alias("line"), F.size(words).alias("size"),
         F.aggregate(words, F.lit(0).cast("bigint"), flip).alias("parity"), _keys(words, similarity).alias("keys"))
     # Within one expression a line is split into words once.
-    found = F.transform(F.filter(F.array(_words("content")), lambda words: F.size(words) >= min_words), described)
+    found = F.transform(F.filter(F.array(_words("content")), lambda words: (
+        F.size(words) >= min_words) | (F.char_length(F.array_join(words, "")) >= min_letters)), described)
     return _lines(docs).select("doc_id", "text_key", "at", F.explode(found).alias("found")).select("doc_id", "text_key", "at", "found.*")
 
 
@@ -162,16 +170,17 @@ def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIM
     return rooted.select("line", "component").join(kept, "component").select("line", "kept")
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_letters: int = MIN_LETTERS,
+                          similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and ``lines_removed`` (replacing a column of that name).
 
     The first occurrence of each group stays: the one with the smallest doc_id
     (null last), then by text and line number.  Lines with fewer than
-    ``min_words`` words always stay.  A document that loses every line keeps its
+    ``min_words`` words and ``min_letters`` letters always stay.  A document that loses every line keeps its
     row with an empty text; a null text stays null.  Rows with equal id and text
     count as one document, and each is cut alike.
     """
-    occurrences = written(line_occurrences(docs, min_words, similarity), "occurrences")
+    occurrences = written(line_occurrences(docs, min_words, min_letters, similarity), "occurrences")
     groups = written(line_groups(docs, occurrences, similarity), "groups")
     gone = (occurrences.select("line", "doc_id", "text_key", "at").join(groups, "line")
             .where(~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("text_key") == F.col("kept.text_key"))

@@ -120,3 +120,11 @@ def test_lines_that_one_mark_or_word_fills_stay_apart(table):
     rng = random.Random(3)
     rows = [(i, f" {fill} ".join(f"w{rng.randrange(10**6)}" for _ in range(12))) for i in range(40) for fill in ["|" if i % 2 else "the the"]]
     assert lines.remove_repeated_lines(table(rows, "doc_id long, text string")).where("lines_removed > 0").isEmpty()
+
+
+def test_unspaced_and_one_word_lines_are_removed(table):
+    chinese = "这个网站的所有内容均受版权保护未经许可不得转载或用于商业目的"
+    thai = "สงวนลิขสิทธิ์ห้ามคัดลอกเนื้อหาทั้งหมดของเว็บไซต์นี้"
+    texts = [chinese, chinese, chinese.replace("商业", "其他"), thai, thai, "Subscribe", "subscribe!", "Read more", "Read more", "}", "}", "ok", "ok"]
+    result = lines.remove_repeated_lines(table(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["doc_id"] for r in result.where("lines_removed = 1").orderBy("doc_id").collect()] == [1, 2, 4, 6, 8]
