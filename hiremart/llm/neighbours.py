@@ -25,7 +25,7 @@ from hiremart.llm.tables import read_table, written
 
 TREES = 64
 BITS = 32
-# A search ends when the trees have gathered this share of a shard, counting repeats.  Vectors without any
+# A search ends when the trees have gathered this share of a shard, each vector counted once.  Vectors without any
 # structure need so many for a recall above 0.9; for clustered ones a smaller share does.
 GATHER = 0.75
 SHARD = 4096  # vectors, on average
@@ -64,28 +64,33 @@ class Forest:
         order = np.argsort(strings, axis=1, kind="stable")
         return cls(np.take_along_axis(strings, order, 1), order)
 
-    def candidates(self, query: np.ndarray, enough: float):
-        """For each query (a column of hash strings), the positions gathered when the trees hold ``enough`` together."""
-        trees, size = self.strings.shape
-        low = np.zeros((trees, query.shape[1]), np.int64)
-        high = np.full_like(low, size)
-        settled = np.zeros(query.shape[1], bool)
+    def _gathered(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Positions that lie between ``first`` and ``last`` in any tree."""
+        found = np.zeros(self.strings.shape[1], bool)
+        for order, low, high in zip(self.order, first, last):
+            found[order[low:high]] = True
+        return np.flatnonzero(found)
+
+    def candidates(self, query: np.ndarray, enough: np.ndarray) -> list[np.ndarray]:
+        """For each query (a column of hash strings), the positions gathered when there are ``enough`` different ones."""
+        found = [np.arange(self.strings.shape[1])] * query.shape[1]
+        open_queries = np.arange(query.shape[1])
         # The longest shared prefix is at most BITS long; each step gives up one more bit in all trees.
         for length in range(BITS, 0, -1):
-            if settled.all():
+            if not len(open_queries):
                 break
             width = np.uint64(1 << (BITS - length))
-            start = query // width * width
+            start = query[:, open_queries] // width * width
             here = [(np.searchsorted(s, a), np.searchsorted(s, a + width)) for s, a in zip(self.strings, start)]
             first, last = (np.stack(side) for side in zip(*here))
-            done = ~settled & ((last - first).sum(0) >= enough)
-            low[:, done], high[:, done] = first[:, done], last[:, done]
-            settled |= done
-        for k in range(query.shape[1]):
-            found = np.zeros(size, bool)
-            for tree in range(trees):
-                found[self.order[tree, low[tree, k]:high[tree, k]]] = True
-            yield np.flatnonzero(found)
+            settled = np.zeros(len(open_queries), bool)
+            # Repeats included, there are at least as many as different ones.
+            for k in np.flatnonzero((last - first).sum(0) >= enough[open_queries]):
+                at = self._gathered(first[:, k], last[:, k])
+                if len(at) >= enough[open_queries[k]]:
+                    found[open_queries[k]], settled[k] = at, True
+            open_queries = open_queries[~settled]
+        return found
 
 
 def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -151,7 +156,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS, tre
                                 np.frombuffer(row["order"].as_py(), np.int32).reshape(trees, -1))
                 units = points / np.linalg.norm(points, axis=1, keepdims=True)
                 found = []
-                for query_id, query, at in zip(query_ids.tolist(), queries, forest.candidates(hash_strings(queries, trees), gather * len(ids))):
+                # A query that is in the shard finds itself first, which is no neighbour.
+                itself = np.isin(query_ids, ids)
+                enough = np.minimum(max(count, ceil(gather * len(ids))) + itself, len(ids))
+                for query_id, query, at in zip(query_ids.tolist(), queries, forest.candidates(hash_strings(queries, trees), enough)):
                     at = at[ids[at] != query_id]
                     rough = units[at] @ (query / np.linalg.norm(query))
                     if len(at) > count:  # keep all that may tie with the last

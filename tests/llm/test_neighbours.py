@@ -47,3 +47,20 @@ def test_ties_unusable_and_repeated_rows(table):
     few = neighbours.nearest(frame.where("vec_id in (0, 3, 4)"), frame.where("vec_id = 0")).collect()
     assert sorted((r["rank"], r["vec_id"]) for r in few) == [(1, 3), (2, 4)]
     assert neighbours.nearest(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_small_tables_lose_no_neighbours(table):
+    """Each length of vector has a shard of its own; all vectors are asked for."""
+    rng = np.random.default_rng(2)
+    rows = []
+    for dimensions, size in ((16, 4), (17, 40), (18, 80), (19, 120)):
+        rows += [(len(rows) + k, rng.standard_normal(dimensions).tolist()) for k in range(size)]
+    frame = table(rows, "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(frame, frame).collect()}
+    best = set()
+    for query_id, query in rows:
+        near = sorted((-np.dot(v, query) / np.linalg.norm(v) / np.linalg.norm(query), k)
+                      for k, v in rows if len(v) == len(query) and k != query_id)
+        best |= {(query_id, k) for _, k in near[:5]}
+    assert len(found) == len(best) == 4 * 3 + 240 * 5
+    assert len(found & best) > 0.95 * len(best)
