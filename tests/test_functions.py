@@ -98,6 +98,9 @@ JSON_CASES = [
     ('{"lastStepReached": 702}}', "malformed", None),
     ('{"lastStepReached": 702} {"lastStepReached": 703}', "malformed", None),
     ('{"lastStepReached": 702}, {"lastStepReached": 703}', "malformed", None),
+    ('{"lastStepReached": 702}]', "malformed", None),
+    ('{"lastStepReached": 702}]garbage', "malformed", None),
+    ('{"lastStepReached": 702}],[{"a":1}', "malformed", None),
     ("{'lastStepReached': 702}", "malformed", None),
     ('{"lastStepReached": 702.4999999}', "ok", 702),
     ('{"lastStepReached": 702.49999999999999999999999}', "ok", 702),
