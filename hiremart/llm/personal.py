@@ -13,7 +13,9 @@ documents, one group of potentials at a time.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -47,6 +49,10 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _at_most_255(digits: str) -> bool:
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def known_spans(text: str) -> list[Span]:
     """Well-formed personal data, by kind and place."""
     spans: list[Span] = []
@@ -60,7 +66,7 @@ def known_spans(text: str) -> list[Span]:
             end = domain.end()
             spans.append((0, start, end))
         at = text.find("@", max(at + 1, end))
-    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(1, *m.span()) for m in _IP.finditer(text) if all(_at_most_255(p.lstrip("0")) for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = _NOT_DIGIT.sub("", m[0])
@@ -75,7 +81,7 @@ def _shape(token: str) -> str:
     """Digits as 9 and runs of letters as a; whether a long number is a valid card number shows, too."""
     digits = _NOT_DIGIT.sub("", token)
     valid = "!" if 16 <= len(digits) <= 19 and passes_luhn(digits) else ""
-    return valid + re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", token[:60])) + (f"~{len(token)}" if len(token) > 60 else "")
+    return valid + re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]", "9", token))
 
 
 @dataclass
@@ -111,8 +117,13 @@ class Candidates:
     def labels(self, known: list[Span]) -> np.ndarray:
         """The kind, from 1, of the known span that covers most of each token."""
         result = np.zeros(len(self.spans), np.int64)
+        ends = [b for _, b in self.spans]
         for kind, start, end in known:
-            for k, (a, b) in enumerate(self.spans):
+            # Tokens are in order and do not overlap, so those that the span touches stand together.
+            for k in range(bisect_right(ends, start), len(ends)):
+                a, b = self.spans[k]
+                if a >= end:
+                    break
                 if 2 * (min(b, end) - max(a, start)) > b - a:
                     result[k] = kind + 1
         return result
@@ -161,10 +172,14 @@ class Field:
             else:
                 spans.append((int(label[k]) - 1, start, end, k))
         result = []
+        starts = sorted(a for _, a, _ in known)
+        reach = list(accumulate((b for _, _, b in sorted(known, key=lambda s: s[1])), max))
         for kind, start, end, _ in spans:
             piece = text[start:end]
             start, end = start + len(piece) - len(piece.lstrip(".,;:!?<>\"'")), end - len(piece) + len(piece.rstrip(".,;:!?<>\"'"))
-            if ("@" in piece or len(_NOT_DIGIT.sub("", piece)) >= 7) and not any(a < end and start < b for _, a, b in known):
+            before = bisect_left(starts, end)
+            touched = before and reach[before - 1] > start
+            if ("@" in piece or len(_NOT_DIGIT.sub("", piece)) >= 7) and not touched:
                 result.append((kind, start, end))
         return result
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 from hiremart.llm import personal
 
@@ -46,6 +47,20 @@ def test_known_spans_match_plain_expressions():
         assert known(text) == plain_spans(text), text
 
 
+def test_numbers_of_any_length():
+    zeros = "0" * 5000
+    assert known(f"at {zeros}10.0.0.1 and 10.0.0.{zeros}256") == ["ip:3:5011"]
+
+
+def test_long_logs_take_linear_time():
+    text = "\n".join(f"10.{k % 200}.{k % 77}.{k % 55} ok" for k in range(40_000))
+    started = time.perf_counter()
+    field = personal.fit([text[:2000]])
+    spans = personal.known_spans(text)
+    assert len(spans) == 40_000 and field.added_spans(text, spans) == []
+    assert time.perf_counter() - started < 30
+
+
 def test_every_document(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     texts = dict(map(tuple, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()))
