@@ -12,6 +12,7 @@ half away from zero.  Doubles are never involved.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -21,6 +22,11 @@ _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MILLI = Decimal("0.001")
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """A zone-less timestamp constant; neither the machine's nor the session's time zone shifts it."""
+    return F.expr(f"TIMESTAMP_NTZ'{moment:%Y-%m-%d %H:%M:%S.%f}'")
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from ``start`` to ``end`` (negative if end is earlier)."""
     return ((end - start).cast("decimal(20,6)") * F.lit(1000000)).cast("long")

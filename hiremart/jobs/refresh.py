@@ -4,11 +4,17 @@ A destination tenant is a folder holding one versioned table per mart
 (``<dest>/<mart>/``), an append-only audit table (``<dest>/_audit/refresh_runs``)
 and run folders with staged rows (``<dest>/_runs/<mart>/<run>``).
 
-``refresh_mart`` validates both tenants before reading, computes the mart
-once into the run folder (cutting the lineage, so loading and counting do
-not recompute it), upserts it by the mart key as a new table version and
-returns the counts.  Rows whose keys left the scope stay in the target, and
-a rerun over unchanged sources publishes an identical version.
+``refresh_mart`` validates both tenants before reading and publishes the mart
+as a new table version.  A first refresh writes the table directly; later ones
+store the mart in the run folder (so that merging and counting do not recompute
+it) and upsert it by the mart key.  Rows whose keys left the scope stay in the
+target, and a rerun over unchanged sources publishes an identical version.
+
+With ``delivered`` a refresh also takes in the source's next delivery.
+``refresh_changed`` recomputes only the application rows that a delivery can
+affect.  ``purge_confidential`` removes published rows of requisitions that are
+no longer public and makes the versions that hold them unreadable.
+``compare_versions`` counts what changed between two versions of a mart.
 
 ``refresh_tenant`` runs all four marts and records one audit row per mart.
 A failure never reports Success: the mart's row says Failed with the error,
@@ -28,10 +34,12 @@ from pyspark.sql import functions as F
 
 from hiremart.operators import scope
 from hiremart.operators.conform import conform_records
-from hiremart.plans.marts import CONTRACTS, MART_PLANS, MART_SOURCES, key_range_filters
+from hiremart.plans.marts import (CONTRACTS, MART_KEY_COLUMNS, MART_PLANS, MART_SOURCES, key_range_filters,
+                                  qualified_apls_mart)
 from hiremart.session import shared_dir
-from hiremart.sinks.versioned import VersionedTable, upsert
-from hiremart.sources.tenant import (SourceTenant, Sources, Tenant, TenantError, make_dirs,
+from hiremart.sinks.versioned import VersionedTable, remove, upsert
+from hiremart.sources.delivery import affected_applications, after_delivery, narrowed_to, read_delivery
+from hiremart.sources.tenant import (SourceTenant, Sources, Tenant, TenantError, discard_dir, make_dirs,
                                      path_exists)
 
 MARTS = ("position", "qualified_apls", "rejected_apls", "nps")
@@ -63,18 +71,23 @@ def _key_selector(mart: str, src: Sources) -> DataFrame:
     raise ValueError(f"unknown mart {mart!r}")
 
 
-def selected_keys(spark: SparkSession, source_root: str, mart: str) -> DataFrame:
-    """The distinct in-scope keys of ``mart``."""
+def mart_sources(spark: SparkSession, source_root: str, mart: str, delivered: bool = False) -> Sources:
+    """The source tables that ``mart`` reads, with the tenant's next delivery taken in if ``delivered``."""
+    if mart not in MART_PLANS:
+        raise ValueError(f"unknown mart {mart!r}")
     src = Sources(spark, source_root, validate=MART_SOURCES[mart])
-    return _key_selector(mart, src)
+    return after_delivery(src, read_delivery(spark, source_root)) if delivered else src
+
+
+def selected_keys(spark: SparkSession, source_root: str, mart: str, delivered: bool = False) -> DataFrame:
+    """The distinct in-scope keys of ``mart``."""
+    return _key_selector(mart, mart_sources(spark, source_root, mart, delivered))
 
 
 def mart_rows(spark: SparkSession, source_root: str, mart: str,
               key_range: tuple[int, int] | None = None) -> DataFrame:
     """The freshly computed rows of ``mart`` (a lazy plan), optionally for a key range only."""
-    if mart not in MART_PLANS:
-        raise ValueError(f"unknown mart {mart!r}")
-    src = Sources(spark, source_root, validate=MART_SOURCES[mart])
+    src = mart_sources(spark, source_root, mart)
     if key_range is not None:
         src = src.restricted(key_range_filters(mart, *key_range))
     return MART_PLANS[mart](src)
@@ -112,17 +125,35 @@ def stage(df: DataFrame, path: str, schema: str) -> DataFrame:
 
 
 def refresh_mart(spark: SparkSession, source_root: str, dest_root: str, mart: str,
-                 run: str | None = None) -> MartResult:
-    """Recompute ``mart`` and upsert it into the destination tenant."""
+                 run: str | None = None, delivered: bool = False, keep_versions: int | None = None) -> MartResult:
+    """Recompute ``mart`` and upsert it into the destination tenant.
+
+    Readers see the version before until the new one is complete.  With
+    ``keep_versions`` older versions expire afterwards.
+    """
     validate_tenants(spark, source_root, dest_root, MART_SOURCES[mart])
-    spec = CONTRACTS[mart]
-    run = run or run_id()
-    run_dir = f"{Tenant.at(dest_root).path}/_runs/{mart}/{run}"
-    incoming = stage(mart_rows(spark, source_root, mart), f"{run_dir}/incoming", spec.ddl())
-    version = upsert(mart_table(spark, dest_root, mart), incoming, spec.anchor)
+    anchor = CONTRACTS[mart].anchor
+    src = mart_sources(spark, source_root, mart, delivered)
+    table = mart_table(spark, dest_root, mart)
+    if table.exists():
+        version, loaded = _upsert_stored(table, MART_PLANS[mart](src), mart, dest_root, run or run_id(), keep_versions)
+    else:
+        # The table that holds the mart's key bounds the number of rows; counting it reads only file footers.
+        keyed = next(iter(MART_KEY_COLUMNS[mart]))
+        version = table.publish(MART_PLANS[mart](src), key=anchor, rows=src.table(keyed).count())
+        loaded = table.read(version).count()
+    return MartResult(mart, _key_selector(mart, src).distinct().count(), loaded, SUCCESS, None, version)
+
+
+def _upsert_stored(table: VersionedTable, rows: DataFrame, mart: str, dest_root: str, run: str,
+                   keep_versions: int | None = None) -> tuple[int, int]:
+    """Upsert costly rows by way of the run folder; returns the version and the number of rows."""
+    folder = f"{Tenant.at(dest_root).path}/_runs/{mart}/{run}/incoming-{uuid.uuid4().hex[:8]}"
+    incoming = stage(rows, folder, CONTRACTS[mart].ddl())
+    version = upsert(table, incoming, CONTRACTS[mart].anchor, keep_versions=keep_versions)
     loaded = incoming.count()
-    keys = selected_keys(spark, source_root, mart).distinct().count()
-    return MartResult(mart, keys, loaded, SUCCESS, None, version)
+    discard_dir(table.spark, folder)
+    return version, loaded
 
 
 def record_audit(spark: SparkSession, dest_root: str, run: str, source_root: str,
@@ -142,8 +173,11 @@ def status_frame(spark: SparkSession, results: list[MartResult]) -> DataFrame:
 
 def refresh_tenant(spark: SparkSession, source_root: str, dest_root: str,
                    marts: tuple[str, ...] = MARTS, raise_on_failure: bool = True,
-                   parallel: int = 4) -> DataFrame:
-    """Refresh every mart (up to ``parallel`` at once); one status row per mart, raising if any failed."""
+                   parallel: int = 4, delivered: bool = False, keep_versions: int | None = None) -> DataFrame:
+    """Refresh every mart (up to ``parallel`` at once); one status row per mart, raising if any failed.
+
+    ``delivered`` and ``keep_versions`` are those of ``refresh_mart``.
+    """
     run = run_id()
     needed = tuple(sorted({t for m in marts for t in MART_SOURCES[m]}))
     try:
@@ -161,9 +195,10 @@ def refresh_tenant(spark: SparkSession, source_root: str, dest_root: str,
         if raise_on_failure:
             raise RefreshFailed(str(exc), report) from exc
         return report
+
     def attempt(mart: str) -> MartResult:
         try:
-            return refresh_mart(spark, source_root, dest_root, mart, run)
+            return refresh_mart(spark, source_root, dest_root, mart, run, delivered, keep_versions)
         except Exception as exc:
             return MartResult(mart, None, None, FAILED, f"{type(exc).__name__}: {exc}")
 
@@ -208,15 +243,10 @@ def current_columns(df: DataFrame, mart: str) -> DataFrame:
 
 
 def upsert_mart(spark: SparkSession, dest_root: str, mart: str, incoming: DataFrame) -> int:
-    """Upsert ready mart rows into the destination's table; returns the new version.
-
-    The rows are staged first, since an upsert reads their keys and then the rows.
-    """
-    tenant = Tenant.at(dest_root)
-    tenant.require(spark)
-    spec = CONTRACTS[mart]
-    staged = stage(incoming.select(*spec.names), f"{tenant.path}/_runs/{mart}/{run_id()}/incoming", spec.ddl())
-    return upsert(mart_table(spark, dest_root, mart), staged, spec.anchor)
+    """Upsert ready mart rows into the destination's table; returns the new version."""
+    Tenant.at(dest_root).require(spark)
+    rows = incoming.select(*CONTRACTS[mart].names)
+    return _upsert_stored(mart_table(spark, dest_root, mart), rows, mart, dest_root, run_id())[0]
 
 
 def load_extracts(spark: SparkSession, dest_root: str, mart: str, extracts: Sequence[DataFrame]) -> int:
@@ -226,3 +256,77 @@ def load_extracts(spark: SparkSession, dest_root: str, mart: str, extracts: Sequ
     extract has, and those left NULL, take the contract's defaults.
     """
     return upsert_mart(spark, dest_root, mart, conform_records(CONTRACTS[mart], extracts))
+
+
+def refresh_changed(spark: SparkSession, source_root: str, dest_root: str) -> MartResult:
+    """Take the source's next delivery into the published application mart.
+
+    Only applications that the delivery can affect are computed, from their own
+    rows of the source tables, and only the table's buckets that hold them are
+    rewritten.  The result is that of a full refresh over the changed tables.
+    Applying a delivery twice changes nothing.
+    """
+    mart = "qualified_apls"
+    validate_tenants(spark, source_root, dest_root, MART_SOURCES[mart])
+    table = mart_table(spark, dest_root, mart)
+    if not table.exists():
+        raise TenantError(f"{dest_root} has no {mart} table to bring up to date")
+    run = run_id()
+    delivery = read_delivery(spark, source_root)
+    src = Sources(spark, source_root, validate=MART_SOURCES[mart])
+    # Stored, so that Spark knows the size of the set that every table is narrowed to.
+    folder = f"{Tenant.at(dest_root).path}/_runs/{mart}/{run}/affected"
+    affected = stage(affected_applications(src, delivery), folder, "app_id bigint")
+    after = narrowed_to(after_delivery(src, delivery), affected)
+    version, loaded = _upsert_stored(table, qualified_apls_mart(after), mart, dest_root, run)
+    selected = affected.count()
+    discard_dir(spark, folder)
+    return MartResult(mart, selected, loaded, SUCCESS, None, version)
+
+
+PUBLIC_MARTS = ("qualified_apls", "rejected_apls", "nps")
+PURGED_SCHEMA = "run_id string, mart string, row_key bigint, rid bigint, apl_id bigint, purged_at timestamp"
+
+
+def purge_confidential(spark: SparkSession, source_root: str, dest_root: str, delivered: bool = False) -> DataFrame:
+    """Remove published rows whose application has no public requisition; returns ``mart``, ``row_key``, ``rid``, ``apl_id``.
+
+    The rows' keys are recorded in the destination's audit folder first.  Every
+    older version of a mart that loses rows expires, so that no reader finds
+    them; so do versions that a stopped purge left readable.  The position mart
+    covers confidential requisitions and is left alone.
+    """
+    run = run_id()
+    src = mart_sources(spark, source_root, "rejected_apls", delivered)
+    Tenant.at(dest_root).require(spark)
+    public = src.application.join(scope.public_openings(src.opening), "opening_id", "left_semi").select(F.col("app_id").alias("apl_id"))
+    record = f"{Tenant.at(dest_root).path}/_audit/purged_rows/{run}"
+    for mart in PUBLIC_MARTS:
+        table, key = mart_table(spark, dest_root, mart), CONTRACTS[mart].anchor
+        if not table.exists():
+            continue
+        gone = table.read().join(public, "apl_id", "left_anti").select(
+            F.lit(run).alias("run_id"), F.lit(mart).alias("mart"), F.col(key).alias("row_key"), "rid", "apl_id",
+            F.current_timestamp().alias("purged_at"))
+        gone = stage(gone, f"{record}/{mart}", PURGED_SCHEMA)
+        if not gone.isEmpty():
+            remove(table, gone.select(F.col("row_key").alias(key)), key)
+        table.expire()
+    parts = [f"{record}/{mart}" for mart in PUBLIC_MARTS if path_exists(spark, f"{record}/{mart}")]
+    purged = spark.read.schema(PURGED_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], PURGED_SCHEMA)
+    return purged.select("mart", "row_key", "rid", "apl_id")
+
+
+def compare_versions(spark: SparkSession, dest_root: str, mart: str, old: int, new: int) -> DataFrame:
+    """``mart``, ``inserted``, ``changed`` and ``unchanged``: rows of version ``new`` against ``old``.
+
+    Rows are matched by the mart's key.  NULL equals NULL, and text compares exactly.
+    """
+    table, spec = mart_table(spark, dest_root, mart), CONTRACTS[mart]
+    values = F.struct(*[c for c in spec.names if c != spec.anchor])
+    before = table.read(old).select(spec.anchor, values.alias("before"))
+    after = table.read(new).select(spec.anchor, values.alias("after"))
+    same = F.col("before").eqNullSafe(F.col("after"))
+    counts = {"inserted": F.col("before").isNull(), "changed": F.col("before").isNotNull() & ~same, "unchanged": same}
+    return after.join(before, spec.anchor, "left").agg(
+        *(F.count(F.when(condition, 1)).alias(name) for name, condition in counts.items())).select(F.lit(mart).alias("mart"), *counts)

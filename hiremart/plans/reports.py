@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremart.functions.text import normalised_code, normalised_label
-from hiremart.functions.timecalc import (clamped_millis_between, day_of, week_start,
+from hiremart.functions.timecalc import (clamped_millis_between, day_of, wall_clock, week_start,
                                          whole_days_between, whole_days_toward_zero,
                                          whole_hours_between)
 from hiremart.operators import history, lookups, scope
@@ -198,7 +198,7 @@ def stalled_applications(spark: SparkSession, root: str, as_of: dt.datetime = AS
                          idle_days: int = 30) -> DataFrame:
     """In-progress applications idle for more than ``idle_days`` before ``as_of``."""
     src = sources(spark, root, "application", "application_state_history")
-    cutoff = F.expr(f"TIMESTAMP_NTZ'{as_of:%Y-%m-%d %H:%M:%S.%f}'")
+    cutoff = wall_clock(as_of)
     changes = (src.application_state_history
                .where(F.col("state_change_date") <= cutoff)
                .groupBy("app_id").agg(F.max("state_change_date").alias("last_change")))
@@ -462,7 +462,7 @@ def requisition_time_to_fill(spark: SparkSession, root: str,
     24-hour periods, 0 when the hire came before the approval.
     """
     src = sources(spark, root, "opening", "open_state_hist", "application")
-    cut_off = F.lit(as_of).cast("timestamp_ntz")
+    cut_off = wall_clock(as_of)
     approvals = (history.opening_first_approval(src.open_state_hist).where(F.col("first_approved_at") <= cut_off)
                  .select("opening_id", "first_approved_at"))
     hires = (src.application.where((F.col("status_id") == HIRED_APPLICATION_STATUS)

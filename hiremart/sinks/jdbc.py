@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from hiremart.session import new_run_dir
 from hiremart.sources.jdbc import quote_identifier
 
 
@@ -58,9 +59,16 @@ def _execute(df: DataFrame, url: str, properties: dict[str, str], statements: li
 
 def upsert_jdbc(df: DataFrame, url: str, schema: str, table: str, key: str, properties: dict[str, str],
                 dialect: str = "postgresql", num_partitions: int = 8, batch_size: int = 5000) -> str:
-    """Stage ``df`` and merge it into ``schema.table`` by ``key``; returns the staging name."""
+    """Stage ``df`` and merge it into ``schema.table`` by ``key``; returns the staging name.
+
+    The rows are stored in the shared folder first, so that only the transfer
+    runs in ``num_partitions`` tasks and not the computation of the rows.
+    """
     staging = f"{table}_staging_{uuid.uuid4().hex[:10]}"
-    (df.coalesce(num_partitions).write.format("jdbc")
+    path = new_run_dir(df.sparkSession, staging)
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    (stored.coalesce(num_partitions).write.format("jdbc")
      .options(url=url, dbtable=f"{quote_identifier(schema)}.{quote_identifier(staging)}",
               batchsize=str(batch_size), **properties)
      .mode("errorifexists").save())

@@ -55,6 +55,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def discard_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate rows.  Callers pass only folders that they made themselves in this run."""
+    fs, jpath = hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically enough for a marker (overwrite)."""
     fs, jpath = hadoop_fs(spark, path)
@@ -161,10 +167,10 @@ class Sources:
         self._counts: dict[tuple[str, int], bool] = {}
 
     def row_count_at_most(self, name: str, max_rows: int) -> bool:
-        """Whether table ``name`` holds at most ``max_rows`` rows (counted once, up to the limit)."""
+        """Whether table ``name`` holds at most ``max_rows`` rows (counted once)."""
         key = (name, max_rows)
         if key not in self._counts:
-            self._counts[key] = self.table(name).limit(max_rows + 1).count() <= max_rows
+            self._counts[key] = self.table(name).count() <= max_rows
         return self._counts[key]
 
     def is_small(self, name: str) -> bool:
@@ -199,16 +205,15 @@ class Sources:
         range; plain column comparisons reach the Parquet reader as pushed
         filters, so row groups outside the range are skipped.
         """
-        narrowed = Sources(self.spark, self.tenant.path, broadcast_max_rows=self.broadcast_max_rows)
-        narrowed._small = dict(self._small)
-        narrowed._counts = {k: v for k, v in self._counts.items() if k[0] not in filters}
-        for name in SOURCE_SCHEMAS:
-            table = self.table(name)
-            narrowed._cache[name] = table.where(filters[name]) if name in filters else table
-        for name in list(self._small):
-            if name in filters:
-                del narrowed._small[name]
-        return narrowed
+        return self.replaced({name: self.table(name).where(condition) for name, condition in filters.items()})
+
+    def replaced(self, tables: dict[str, DataFrame]) -> "Sources":
+        """The same tenant with other rows in some tables."""
+        changed = Sources(self.spark, self.tenant.path, broadcast_max_rows=self.broadcast_max_rows)
+        changed._cache = {**self._cache, **tables}
+        changed._small = {name: df for name, df in self._small.items() if name not in tables}
+        changed._counts = {k: v for k, v in self._counts.items() if k[0] not in tables}
+        return changed
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:

@@ -25,6 +25,13 @@ def write_tenant(spark, root: str, tables: dict[str, list[tuple]]) -> str:
     return root
 
 
+def write_delivery(spark, root: str, tables: dict[str, list[tuple]]) -> None:
+    """Write the changed rows of some tables beside them."""
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(root, f"{name}_change.parquet"))
+
+
 def codes():
     """A complete set of code lists for small tenants."""
     return {

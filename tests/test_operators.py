@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from hiremart.operators.conform import conform, conform_records, contract
 from hiremart.operators.dedupe import dedupe_by_anchor, keep_greatest
 from hiremart.operators.graph import reachable_pairs
 from hiremart.operators.merge import merge_extracts
-from hiremart.sinks.versioned import VersionedTable, upsert
+from hiremart.sinks.versioned import ExpiredVersion, VersionedTable, remove, upsert
 
 
 def _rows(df, *order):
@@ -100,6 +102,49 @@ def test_uncommitted_version_is_invisible(spark, tmp_path):
     assert table.publish(spark.createDataFrame([(5,)], "k int")) == 3
 
 
+def _files(table, version):
+    return sorted(str(p) for p in pathlib.Path(table.version_path(version)).rglob("*.parquet"))
+
+
+def test_a_small_upsert_rewrites_only_its_buckets(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), "k bigint, v string", rows_per_bucket=10)
+    upsert(table, spark.range(100).selectExpr("id as k", "'old' as v"), "k")
+    assert table.layout(1).buckets == 10 and len(_files(table, 1)) == 10
+    before = _files(table, 1)
+    upsert(table, spark.createDataFrame([(7, "new")], "k bigint, v string"), "k")
+    assert _files(table, 1) == before and len(_files(table, 2)) == 1
+    assert len(set(table.read().inputFiles()) - set(table.read(1).inputFiles())) == 1
+    rows = dict(_rows(table.read(), "k"))
+    assert len(rows) == 100 and rows[7] == "new" and set(rows.values()) == {"old", "new"}
+
+
+def test_a_grown_table_gets_more_buckets(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), "k bigint", rows_per_bucket=10)
+    upsert(table, spark.range(5).toDF("k"), "k")
+    upsert(table, spark.range(100).toDF("k"), "k")
+    assert table.layout(2).buckets == 1
+    upsert(table, spark.range(101).toDF("k"), "k")
+    assert table.layout(3).buckets == 11 and table.read().count() == 101
+
+
+def test_removed_rows_are_gone_from_every_readable_version(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), "k bigint", rows_per_bucket=10)
+    upsert(table, spark.range(40).toDF("k"), "k")
+    remove(table, spark.createDataFrame([(3,), (3,), (99,)], "k bigint"), "k")
+    assert table.read(1).count() == 40 and table.unused_folders() == []
+    assert table.expire() == [1] and table.versions() == [2]
+    with pytest.raises(ExpiredVersion):
+        table.read(1)
+    assert [r[0] for r in table.read().orderBy("k").collect()] == [k for k in range(40) if k != 3]
+    # Untouched buckets of the expired version are still in use.
+    unused = table.unused_folders()
+    assert unused and not any(f.startswith("file:" + folder) or folder in f for folder in unused for f in table.read().inputFiles())
+    remove(table, table.read(), "k")
+    assert table.read().count() == 0
+    upsert(table, spark.range(2).toDF("k"), "k", keep_versions=1)
+    assert table.read().count() == 2 and table.versions() == [4]
+
+
 def test_jdbc_merge_statements_quote_names():
     from hiremart.sinks.jdbc import merge_statement
     from hiremart.sources.jdbc import quote_identifier, search_path_statement

@@ -45,6 +45,14 @@ def test_people_of_a_requisition(spark, tenant):
     assert "Ana Silva" in found[1].values() and " Lee" in found[1].values()
 
 
+def test_organisation_of_every_known_position(spark, tenant):
+    """Position 15 has an unknown office."""
+    found = rows(blocks.position_org_details(spark, tenant),
+                 "pid", "rid", "org_unit_name", "location_group", "location", "jl_name", "cs_name")
+    names = ("Platform", "EMEA", "Lisbon", "L1", "IC")
+    assert found == [(11, 1, *names), (12, 1, *names), (13, 2, *names), (14, 3, *names)]
+
+
 def test_coverage_counts_dropped_keys(spark, tenant):
     """Position 13 has no coordinator and 15 no office, application 101 no last step, 102 no attributes and both no row in its mart."""
     found = rows(quality.scope_coverage_report(spark, tenant), "mart", "scoped_keys", "mart_rows", "dropped_keys")
