@@ -105,6 +105,15 @@ MART_KEY_COLUMNS: dict[str, dict[str, str]] = {
 }
 
 
+# Tables reached from a table that holds the mart key: table -> (that table, its column, the own column).
+MART_COMPANIONS: dict[str, dict[str, tuple[str, str, str]]] = {
+    "position": {},
+    "qualified_apls": {"applicant_attributes": ("application", "applicant_id", "applicant_id")},
+    "rejected_apls": {},
+    "nps": {"application": ("evaluation", "application_id", "app_id")},
+}
+
+
 def key_range_filters(mart: str, lo: int, hi: int) -> dict:
     """Scan predicates restricting ``mart``'s sources to keys in [lo, hi]."""
     return {table: F.col(column).between(F.lit(lo), F.lit(hi))

@@ -8,7 +8,7 @@ times, and no session time zone may shift them.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
 
@@ -17,6 +17,7 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 
 
 BIGINT, INT, STR, BOOL, TS = LongType(), IntegerType(), StringType(), BooleanType(), TimestampNTZType()
+DOUBLE = DoubleType()
 
 SOURCE_SCHEMAS: dict[str, StructType] = {
     "step_status": _schema(("status_id", INT), ("status_name", STR)),
@@ -45,6 +46,9 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
                           ("eval_start_time", TS), ("eval_by_time", TS), ("ingested_at", TS)),
     "application_exit": _schema(("application_id", BIGINT), ("from_step", INT),
                                 ("exit_code", STR), ("exit_reason_category", STR)),
+    "job_offer": _schema(("offer_id", BIGINT), ("application_id", BIGINT), ("round_no", INT), ("released_at", TS),
+                         ("salary_offered", DOUBLE), ("salary_expected", DOUBLE), ("competing_offers", INT),
+                         ("notice_days", INT), ("must_relocate", BOOL), ("outcome", STR), ("decided_at", TS)),
     "applicant_attributes": _schema(("applicant_id", BIGINT), ("gender", STR), ("updated_at", TS)),
 }
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from compare import normalise
 from hiremart.jobs.batched import abandon_run, load_in_batches, run_audit
 from hiremart.jobs.refresh import (RefreshFailed, audit_table, create_tenant, read_mart, refresh_mart,
                                    refresh_tenant)
-from hiremart.plans.marts import qualified_apls_mart
+from hiremart.plans.marts import MART_PLANS, qualified_apls_mart
 from hiremart.sources.tenant import TenantError, sources
 from tenant_builder import codes, day, write_tenant
 
@@ -131,6 +132,30 @@ def test_one_wave_per_batch_resumes_at_the_first_unfinished_batch(spark, data_di
     assert {r["status"] for r in run_audit(spark, run_dir).collect()} == {"Success"}
 
 
+def test_many_waves_read_each_source_table_once(spark, small_source, tmp_path):
+    """Once the first wave is written, the source can be gone."""
+    source = shutil.copytree(small_source, tmp_path / "src")
+    dest = create_tenant(spark, str(tmp_path / "dest")).path
+    expected = _rows(qualified_apls_mart(sources(spark, str(source))))
+    _, done = load_in_batches(spark, str(source), dest, batch_size=50, batches_per_wave=2, max_waves=1)
+    assert not done
+    for table in source.glob("*.parquet"):
+        if table.stem not in ("step_status", "lookup_codes"):
+            table.write_bytes(b"")
+    run_dir, done = load_in_batches(spark, str(source), dest)
+    assert done and len(os.listdir(f"{run_dir}/waves")) > 2
+    assert _rows(read_mart(spark, dest, "qualified_apls")) == expected
+    last = audit_table(spark, dest).collect()[-1]
+    assert last["status"] == "Success" and last["loaded_rows"] == len(expected)
+
+
+@pytest.mark.parametrize("mart", ["position", "rejected_apls", "nps"])
+def test_other_marts_load_in_waves(spark, small_source, tmp_path, mart):
+    dest = create_tenant(spark, str(tmp_path / "dest")).path
+    load_in_batches(spark, small_source, dest, mart, batch_size=20, batches_per_wave=4)
+    assert _rows(read_mart(spark, dest, mart)) == _rows(MART_PLANS[mart](sources(spark, small_source)))
+
+
 def test_a_run_is_resumed_for_its_own_source_only(spark, small_source, data_dir, tmp_path):
     other = os.path.join(data_dir, "sf0.001")
     dest = create_tenant(spark, str(tmp_path / "dest")).path
@@ -156,6 +181,8 @@ def test_no_batch_succeeds_before_its_rows_are_published(spark, data_dir, tmp_pa
         patch.setattr(batched, "upsert", fail)
         with pytest.raises(RuntimeError):
             load_in_batches(spark, source, dest)
+    failed = audit_table(spark, dest).collect()
+    assert [(r["status"], r["error"]) for r in failed] == [("Failed", "RuntimeError: the destination is gone")]
     run_dir = batched.open_run(spark, source, dest, "qualified_apls")
     assert {r["status"] for r in run_audit(spark, run_dir).collect()} == {"Staged"}
     assert load_in_batches(spark, source, dest) == (run_dir, True)
