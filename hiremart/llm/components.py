@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = after.select("node", "component")
         if after.where("component <> before").isEmpty():
             return labels
+
+
+def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Let ``label`` (for each node the smallest one of its group) take in links between nodes, in place."""
+    while len(a):
+        left, right = label[a], label[b]
+        apart = left != right
+        a, b, left, right = a[apart], b[apart], left[apart], right[apart]
+        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
+        while (label[label] != label).any():
+            label[:] = label[label]
