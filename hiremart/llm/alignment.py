@@ -13,6 +13,7 @@ one looks the counts up.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from dataclasses import dataclass, field
@@ -27,7 +28,7 @@ from hiremart.llm.tables import read_table, text_batches, written
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-REMEMBERED = 300_000  # words after which a worker starts its memory anew
+REMEMBERED = 200_000  # words after which a worker starts its memory anew
 MOST_PAIRS = 2_000_000  # linked id pairs that are sent to every worker; more of them are joined by shuffle
 _GROUP = 400  # new words that are encoded as one text
 _SIDE = 1 << 32  # a pair of ids is one number: the first times this, plus the second
@@ -35,6 +36,8 @@ _SIDE = 1 << 32  # a pair of ids is one number: the first times this, plus the s
 RESULT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+# How the byte-level vocabulary splits a text before it merges bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -48,29 +51,29 @@ class Tokenizers:
     """Both tokenizers, and the bytes that each of their ids stands for."""
 
     def __init__(self, folder: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         import sentencepiece
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_file(os.path.join(folder, BYTE_FILE))
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        import tiktoken
+        with open(os.path.join(folder, BYTE_FILE), encoding="utf-8") as file:
+            stored = json.load(file)
+        alphabet, special = _byte_alphabet(), {t["content"] for t in stored["added_tokens"]}
+        # Ids are in the order of the merges.  Without special tokens their strings in a text are ordinary text.
+        ranks = {bytes(alphabet[c] for c in token): number for token, number in stored["model"]["vocab"].items() if token not in special}
+        self.a = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_FILE))
-        alphabet, vocabulary = _byte_alphabet(), self.a.get_vocab()
-        a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            a_bytes[number] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
+        a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            a_bytes[number] = token
         b_bytes = [bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k) else
                    self.b.id_to_piece(k).replace("▁", " ").encode() for k in range(self.b.get_piece_size())]
         self.bytes = (a_bytes, b_bytes)
         self.sizes = tuple(np.array([len(b) for b in side]) for side in self.bytes)
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """The ids of each text after a space; None where either side's bytes differ from it."""
-        coded = zip(texts, self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False), self.b.encode(texts, num_threads=1))
-        return [(np.array(a.ids, np.int64), np.array(b, np.int64)) if self._joined(0, a.ids) == self._joined(1, b) == b" " + t.encode() else None
-                for t, a, b in coded]
-
-    def _joined(self, side: int, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes[side].__getitem__, ids))
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Both sides' ids of the text after a space; None where their bytes differ from it."""
+        a, b, target = self.a.encode_ordinary(" " + text), self.b.encode(text), b" " + text.encode()
+        if any(b"".join(map(own.__getitem__, ids)) != target for own, ids in zip(self.bytes, (a, b))):
+            return None
+        return np.array(a, np.int64), np.array(b, np.int64)
 
 
 @dataclass
@@ -105,19 +108,23 @@ def align(a_sizes: np.ndarray, b_sizes: np.ndarray) -> Aligned:
 
 @dataclass
 class Memory:
-    """Aligned words: for each its groups as text, its counts and its linked id pairs."""
+    """Aligned words: for each its groups as text (if asked for), its counts and its linked id pairs."""
 
     tokenizers: Tokenizers
+    with_groups: bool
     number: dict[str, int] = field(default_factory=dict)
     groups: list[str] = field(default_factory=list)
-    counts: list[tuple[int, int, int]] = field(default_factory=list)  # tokens of A, of B (0: not alignable), groups
+    counts: list[tuple[int, int, int]] = field(default_factory=list)  # tokens of A, of B, groups
     pairs: list[np.ndarray] = field(default_factory=list)
+    unalignable: set[int] = field(default_factory=set)
+    started: int = 0  # how often the memory was started anew
 
     def words(self, texts: list[str]) -> list[list[int]]:
         """The numbers of each text's words."""
         if len(self.number) > REMEMBERED:
-            for store in (self.number, self.groups, self.counts, self.pairs):
+            for store in (self.number, self.groups, self.counts, self.pairs, self.unalignable):
                 store.clear()
+            self.started += 1
         split = [_BETWEEN.split(t) if t else [] for t in texts]
         new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in self.number]
         for at in range(0, len(new), _GROUP):
@@ -125,7 +132,7 @@ class Memory:
         return [list(map(self.number.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[str]) -> None:
-        ids = self.tokenizers.encode([" ".join(words)])[0]
+        ids = self.tokenizers.encode(" ".join(words))
         if ids is not None:
             self._add(words, *ids)
         elif len(words) > 1:
@@ -133,62 +140,67 @@ class Memory:
             self._learn(words[:half])
             self._learn(words[half:])
         else:
+            self.unalignable.add(len(self.counts))
             self._store(words[0], "", (0, 0, 0), np.array([], np.int64))
 
     def _store(self, word: str, groups: str, counts: tuple[int, int, int], pairs: np.ndarray) -> None:
-        self.number[word] = len(self.groups)
+        self.number[word] = len(self.counts)
         self.groups.append(groups)
         self.counts.append(counts)
         self.pairs.append(pairs)
 
     def _add(self, words: list[str], a: np.ndarray, b: np.ndarray) -> None:
         found = align(self.tokenizers.sizes[0][a], self.tokenizers.sizes[1][b])
-        of_a = found.order < len(a)
-        ids = np.where(of_a, a[np.where(of_a, found.order, 0)], b[np.where(of_a, 0, found.order - len(a))])
-        # A comma after a token, a bar where a group passes from A to B, a semicolon at its end.
-        last = np.append(found.group[1:] != found.group[:-1], True)
-        turns = np.append(of_a[:-1] & ~of_a[1:], False)
-        marks = np.where(last, ";", np.where(turns, "|", ",")).tolist()
-        text = [f"{i}{m}" for i, m in zip(ids.tolist(), marks)]
+        text = self._written(found, a, b) if self.with_groups else []
         codes = a[found.links[:, 0]] * _SIDE + b[found.links[:, 1]]
         # Every word starts a group.
         begins = np.cumsum([0] + [len(w.encode()) + 1 for w in words])
         groups = np.searchsorted(found.starts, begins)
         tokens = np.searchsorted(found.group, groups)
-        a_end = np.cumsum(self.tokenizers.sizes[0][a])
-        a_tokens = np.searchsorted(a_end, begins, "right")
-        links = np.searchsorted(found.links[:, 0], a_tokens)
-        for k, word in enumerate(words):
-            t, n_a = slice(tokens[k], tokens[k + 1]), int(a_tokens[k + 1] - a_tokens[k])
-            self._store(word, "".join(text[t]), (n_a, t.stop - t.start - n_a, int(groups[k + 1] - groups[k])), codes[links[k]:links[k + 1]])
+        a_tokens = np.searchsorted(np.cumsum(self.tokenizers.sizes[0][a]), begins, "right")
+        links = np.searchsorted(found.links[:, 0], a_tokens).tolist()
+        n_a = np.diff(a_tokens)
+        counts = zip(n_a.tolist(), (np.diff(tokens) - n_a).tolist(), np.diff(groups).tolist())
+        tokens = tokens.tolist()
+        for k, (word, count) in enumerate(zip(words, counts)):
+            self._store(word, "".join(text[tokens[k]:tokens[k + 1]]), count, codes[links[k]:links[k + 1]])
+
+    @staticmethod
+    def _written(found: Aligned, a: np.ndarray, b: np.ndarray) -> list[str]:
+        """Every token's id with the mark behind it: a comma, a bar where its group passes from A to B, or a semicolon at the end."""
+        of_a = found.order < len(a)
+        ids = np.concatenate([a, b])[found.order]
+        last = np.append(found.group[1:] != found.group[:-1], True)
+        turns = np.append(of_a[:-1] & ~of_a[1:], False)
+        return [f"{i}{m}" for i, m in zip(ids.tolist(), np.where(last, ";", np.where(turns, "|", ",")).tolist())]
 
 
-_memories: dict[str, Memory] = {}
+_memories: dict[tuple[str, bool], Memory] = {}
 
 
-def _memory(folder: str) -> Memory:
-    """The memory of this Python worker, kept from task to task."""
-    if folder not in _memories:
-        _memories[folder] = Memory(Tokenizers(folder))
-    return _memories[folder]
+def _memory(folder: str, with_groups: bool) -> Memory:
+    """The memory of this Python worker, kept from task to task; one pass at a time has one."""
+    if (folder, with_groups) not in _memories:
+        kept = [m.tokenizers for (where, _), m in _memories.items() if where == folder]
+        _memories.clear()
+        _memories[folder, with_groups] = Memory(kept[0] if kept else Tokenizers(folder), with_groups)
+    return _memories[folder, with_groups]
 
 
-def _ranges(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For ranges laid end to end: which one each element belongs to, and its place there."""
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    return of, np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+def _alignable(memory: Memory, words: list[int]) -> bool:
+    return memory.unalignable.isdisjoint(words)
 
 
-def _linked(memory: Memory, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, id pair, times) of every id pair linked in the alignable ones of ``texts``."""
-    words = [w if all(memory.counts[k][1] for k in set(w)) else [] for w in memory.words(texts)]
+def _linked(memory: Memory, words: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, id pair, times) of every id pair linked in the alignable texts, given by their words' numbers."""
+    words = [w if _alignable(memory, w) else [] for w in words]
     text = np.repeat(np.arange(len(words)), [len(w) for w in words])
     flat = np.array([k for w in words for k in w], np.int64)
     # Words that a text repeats are looked at once.
     key, times = np.unique(text * (len(memory.groups) + 1) + flat, return_counts=True)
     text, flat = np.divmod(key, len(memory.groups) + 1)
     own = [memory.pairs[k] for k in flat.tolist()]
-    of, _ = _ranges(np.array([len(p) for p in own], np.int64))
+    of = np.repeat(np.arange(len(own)), [len(p) for p in own])
     codes = np.concatenate(own) if own else np.array([], np.int64)
     order = np.lexsort((codes, text[of]))
     codes, text, times = codes[order], text[of][order], times[of][order]
@@ -196,25 +208,26 @@ def _linked(memory: Memory, texts: list[str]) -> tuple[np.ndarray, np.ndarray, n
     return text[first], codes[first], np.add.reduceat(times, first) if len(first) else times
 
 
-def _slices(texts: list[str], size: int = 4_000_000):
-    """Consecutive texts of about ``size`` characters in all, with the place of the first."""
-    first, held = 0, 0
-    for k, text in enumerate(texts):
+def _slices(texts: list[str], size: int = 1_000_000):
+    """Consecutive texts of about ``size`` characters in all, which bounds the words held at once."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
         held += len(text)
         if held >= size:
-            yield first, texts[first:k + 1]
-            first, held = k + 1, 0
-    if first < len(texts):
-        yield first, texts[first:]
+            yield part
+            part, held = [], 0
+    if part:
+        yield part
 
 
 def pair_counts(docs: DataFrame, folder: str) -> DataFrame:
     """``a``, ``b`` and ``documents``, the number of rows of ``docs`` in which the two ids are linked, and whether that is the ``best`` of a."""
     def run(batches):
-        memory = _memory(folder)
+        memory = _memory(folder, False)
         for _, texts in text_batches(batches):
-            for _, part in _slices(texts):
-                codes, documents = np.unique(_linked(memory, part)[1], return_counts=True)
+            for part in _slices(texts):
+                codes, documents = np.unique(_linked(memory, memory.words(part))[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(codes // _SIDE), pa.array(codes % _SIDE), pa.array(documents)],
                                                  names=["a", "b", "documents"])
 
@@ -224,18 +237,40 @@ def pair_counts(docs: DataFrame, folder: str) -> DataFrame:
     return written(counts.join(best, "a").select("a", "b", "documents", (F.col("documents") == F.col("most")).alias("best")), "pairs")
 
 
-def _described(memory: Memory, texts: list[str]) -> list[tuple]:
-    """The columns of ``RESULT`` for each text; the numbers of links are those of its words."""
-    rows = []
-    for words in memory.words(texts):
-        counts = [memory.counts[k] for k in words]
-        if not words or not all(c[1] for c in counts):
-            rows.append((0, 0, 0, 0, ""))
-            continue
-        a, b, groups = map(sum, zip(*counts))
-        links = sum(len(memory.pairs[k]) for k in words)
-        rows.append((a, b, groups, links, sha256("".join(map(memory.groups.__getitem__, words))[:-1].encode()).hexdigest()))
-    return rows
+def _digest(memory: Memory, words: list[int]) -> str:
+    return sha256("".join(map(memory.groups.__getitem__, words))[:-1].encode()).hexdigest()
+
+
+def _described(memory: Memory, texts: list[list[int]]) -> list[tuple]:
+    """The columns of ``RESULT`` for each text, given by its words' numbers."""
+    counts = np.array(memory.counts, np.int64).reshape(-1, 3)
+    counts = np.column_stack([counts, np.fromiter(map(len, memory.pairs), np.int64, len(memory.pairs))])
+    return [(*counts[words].sum(0).tolist(), _digest(memory, words)) if words and _alignable(memory, words) else (0, 0, 0, 0, "")
+            for words in texts]
+
+
+class _Sums:
+    """For each remembered word, over its links: how many are the best of their first id, and the sum of their counts."""
+
+    def __init__(self, memory: Memory, table: tuple[np.ndarray, np.ndarray, np.ndarray]):
+        self.memory, self.table = memory, table
+        self.started, self.known = -1, np.zeros((0, 2), np.int64)
+
+    def of(self, texts: list[list[int]]) -> list[np.ndarray]:
+        """Both sums for each text, given by its words' numbers."""
+        if self.started != self.memory.started:
+            self.started, self.known = self.memory.started, np.zeros((0, 2), np.int64)
+        new = self.memory.pairs[len(self.known):]
+        if new:
+            codes, documents, best = self.table
+            place = np.searchsorted(codes, np.concatenate(new))
+            # A word that only unalignable texts hold may have pairs that no text counts.
+            place[place == len(codes)] = 0
+            found = np.stack([best[place].astype(np.int64), documents[place]], 1) if len(codes) else np.zeros((len(place), 2), np.int64)
+            total = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(found, 0)])
+            ends = np.cumsum([len(p) for p in new])
+            self.known = np.concatenate([self.known, total[ends] - total[np.append(0, ends[:-1])]])
+        return [self.known[words].sum(0) if words and _alignable(self.memory, words) else np.zeros(2, np.int64) for words in texts]
 
 
 def _arrays(rows: list[tuple]) -> list[pa.Array]:
@@ -252,16 +287,15 @@ def _looked_up(source: DataFrame, counts: DataFrame, folder: str, schema: str) -
     shared = source.sparkSession.sparkContext.broadcast(tuple(c.to_numpy() for c in table.columns))
 
     def run(batches):
-        memory, (codes, documents, best) = _memory(folder), shared.value
+        memory = _memory(folder, True)
+        sums = _Sums(memory, shared.value)
         for batch, texts in text_batches(batches):
-            rows = _described(memory, texts)
-            totals = np.zeros((len(texts), 2), np.int64)
-            for at, part in _slices(texts):
-                text, pairs, times = _linked(memory, part)
-                place = np.searchsorted(codes, pairs)
-                np.add.at(totals, (text + at, 0), times * best[place])
-                np.add.at(totals, (text + at, 1), times * documents[place])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_arrays(rows), *map(pa.array, totals.T)],
+            rows, totals = [], [np.zeros((0, 2), np.int64)]
+            for part in _slices(texts):
+                words = memory.words(part)
+                rows += _described(memory, words)
+                totals.append(np.stack(sums.of(words)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_arrays(rows), *map(pa.array, np.concatenate(totals).T.copy())],
                                              names=["doc_id", *_NAMES, "n_best", "count_sum"])
 
     return source.mapInArrow(run, f"{schema}, n_best long, count_sum long")
@@ -273,11 +307,13 @@ def _joined(source: DataFrame, counts: DataFrame, folder: str, schema: str) -> D
     link = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64()), ("times", pa.int64())]))
 
     def run(batches):
-        memory = _memory(folder)
+        memory = _memory(folder, True)
         for batch, texts in text_batches(batches):
-            rows, found = _described(memory, texts), []
-            for _, part in _slices(texts):
-                text, pairs, times = _linked(memory, part)
+            rows, found = [], []
+            for part in _slices(texts):
+                words = memory.words(part)
+                rows += _described(memory, words)
+                text, pairs, times = _linked(memory, words)
                 cut = np.searchsorted(text, np.arange(1, len(part)))
                 found += [[{"a": p // _SIDE, "b": p % _SIDE, "times": t} for p, t in zip(ps.tolist(), ts.tolist())]
                           for ps, ts in zip(np.split(pairs, cut), np.split(times, cut))]

@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from tokenizers import Tokenizer
 
 from hiremart.llm import alignment
 
@@ -16,10 +17,12 @@ ODD_TEXTS = [None, "", " ", "a", " two  spaces ", "tab\tand\nline\r\n", "naïve
 
 def plain(rows: list[tuple], tokenizers: alignment.Tokenizers) -> list[tuple]:
     """Everything from the definitions: whole texts, every pair of tokens, no memory."""
+    byte_level = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], alignment.BYTE_FILE))
+    byte_level.encode_special_tokens = True
     texts = []
     for doc_id, text in rows:
         target = (" " + (text or "")).encode()
-        a = tokenizers.a.encode(" " + (text or ""), add_special_tokens=False).ids
+        a = byte_level.encode(" " + (text or ""), add_special_tokens=False).ids
         b = tokenizers.b.encode(text or "")
         spans = []
         for side, ids in ((0, a), (1, b)):
@@ -71,7 +74,10 @@ def test_odd_texts_and_both_ways_to_the_counts(table, folder, most_pairs):
 
 def test_a_full_memory_starts_anew(table, folder, monkeypatch):
     monkeypatch.setattr(alignment, "REMEMBERED", 5)
-    memory = alignment.Memory(alignment.Tokenizers(folder))
+    memory = alignment.Memory(alignment.Tokenizers(folder), True)
     texts = [f"word{k} other{k} end" for k in range(20)]
-    once = [alignment._described(memory, [t])[0] for t in texts]
-    assert once == alignment._described(alignment.Memory(memory.tokenizers), texts) and len(memory.number) < 20
+    once = [alignment._described(memory, memory.words([t]))[0] for t in texts]
+    fresh = alignment.Memory(memory.tokenizers, True)
+    assert once == alignment._described(fresh, fresh.words(texts)) and len(memory.number) < 20 and memory.started
+    docs = table(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, alignment.align_documents(docs, folder).collect()), key=str) == plain(list(enumerate(texts)), memory.tokenizers)
