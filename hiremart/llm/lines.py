@@ -8,8 +8,9 @@ occurrence stays.
 Lines that may be similar meet under a pair of neighbouring words.  An edit
 breaks two such pairs at most, so of a line's pairs in any fixed order, one of
 the first few also stands among the first few of every similar line.  Long pairs
-come first, as they are rare.  Where very many lines meet under one pair, they
-must share a second one too.
+come first, as they are rare.  Each line keeps one pair more than that needs, so
+similar lines have two in common, and where very many lines meet under one pair they
+are told apart by a second one.
 
 A key may gather very many variants of one line.  They are compared with the
 most frequent line under the key first.  What that connects needs no further
@@ -43,11 +44,7 @@ CROWD = 64  # lines under one key, from which a second one is asked for
 
 
 def _words(line: str) -> Column:
-    text = F.lower(line)
-    for mark in punctuation:
-        text = F.replace(text, F.lit(mark), F.lit(""))
-    for space in "\t\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
+    text = F.translate(F.lower(line), "\t\r" + punctuation, "  ")
     text = F.when(F.octet_length(line) == F.char_length(line), text).otherwise(F.regexp_replace(text, UNSPACED, " $0 "))
     return F.array_remove(F.split(text, " "), "")
 
@@ -56,16 +53,25 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "content"))
 
 
+def _broken(size: Column, similarity: float) -> Column:
+    """How many pairs of neighbouring words a similar line can lack, of a line of ``size`` words."""
+    return F.floor(size * (2 * (1 - similarity)) + 1e-9).cast("int")
+
+
+def _first_keys(similarity: float) -> Column:
+    """The keys of a line under which it is looked for; one more is kept to split crowded ones."""
+    return F.slice("keys", F.lit(1), F.least(_broken(F.col("size"), similarity) + 1, F.lit(KEYS)))
+
+
 def _keys(words: Column, similarity: float) -> Column:
     """Hashes of the line's first neighbouring words, the longest first; the last word also has the line's end as neighbour."""
     length = lambda word: F.coalesce(F.octet_length(word), F.lit(0))
     key = lambda a, b: F.shiftleft(F.lit(63).cast("bigint") - F.least(length(a) + length(b), F.lit(63)), 57).bitwiseOR(
         F.shiftrightunsigned(F.xxhash64(a, b), 7))
     pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), key)
-    broken = F.floor(F.size(words) * (2 * (1 - similarity)) + 1e-9).cast("int")
     # A line so short that one edit is too much has equals only.
     return F.when(F.size(words) * (1 - similarity) / similarity + 1e-9 >= 1, F.slice(
-        F.sort_array(F.array_distinct(pairs)), F.lit(1), F.least(broken + 1, F.lit(KEYS)))).otherwise(F.array().cast("array<bigint>"))
+        F.sort_array(F.array_distinct(pairs)), F.lit(1), F.least(_broken(F.size(words), similarity) + 2, F.lit(KEYS + 1)))).otherwise(F.array().cast("array<bigint>"))
 
 
 def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS, min_letters: int = MIN_LETTERS,
@@ -86,9 +92,9 @@ def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS, min_letters: i
     return _lines(docs).select("doc_id", "text_key", "at", F.explode(found).alias("found")).select("doc_id", "text_key", "at", "found.*")
 
 
-def _bucketed(lines: DataFrame) -> DataFrame:
+def _bucketed(lines: DataFrame, similarity: float) -> DataFrame:
     """Lines that share a key with another one, once per such key."""
-    keyed = lines.select("line", "size", "parity", "copies", F.explode("keys").alias("key"))
+    keyed = lines.select("line", "size", "parity", "copies", F.explode(_first_keys(similarity)).alias("key"))
     shared = written(keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key"), "keys")
     return keyed.join(small(shared), "key")
 
@@ -103,11 +109,12 @@ def _may_be_similar(similarity: float) -> Column:
 def _parted(crowded: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Rows of crowded keys, once for each later key of their line, with both as the new key.
 
-    Similar lines share two keys, unless one pair of words fills most of a line; such lines also meet under it alone.
+    Similar lines share two keys, unless repeated pairs of words leave a line with too few different ones; such
+    lines also meet under the key alone.
     """
-    filled = F.size("keys") <= F.floor(F.col("size") * (2 * (1 - similarity)) + 1e-9)
+    filled = F.size("keys") < _broken(F.col("size"), similarity) + 2
     later = F.filter("keys", lambda k: k > F.col("key"))
-    alone = F.when(filled & (F.size("keys") < KEYS), F.array(F.col("key"))).otherwise(F.array().cast("array<bigint>"))
+    alone = F.when(filled & (F.size("keys") <= KEYS), F.array(F.col("key"))).otherwise(F.array().cast("array<bigint>"))
     return (crowded.join(lines.select("line", "keys"), "line").withColumn("second", F.explode(F.concat(later, alone)))
             .withColumn("key", F.xxhash64("key", "second")).select(*crowded.columns))
 
@@ -135,7 +142,7 @@ def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIM
     lines = written(occurrences.groupBy("line").agg(
         F.first("size").alias("size"), F.first("parity").alias("parity"), F.first("keys").alias("keys"),
         F.count("*").alias("copies"), F.min(place).alias("first")), "lines")
-    buckets = written(_bucketed(lines), "buckets")
+    buckets = written(_bucketed(lines, similarity), "buckets")
     words = _letters(docs, lines.join(buckets.select("line").distinct(), "line"))
 
     near = _may_be_similar(similarity)

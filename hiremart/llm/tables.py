@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremart.session import new_run_dir
+from hiremart.sources.tenant import hadoop_fs
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,15 +23,17 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 32 << 20
 
 
-def small(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A stored table of a few narrow columns, marked for broadcast if it has at most ``rows`` rows.
+def small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """A stored table, marked for broadcast if its files hold at most ``limit`` bytes.
 
     A larger one joins by shuffle like any other.
     """
-    return F.broadcast(stored) if stored.count() <= rows else stored
+    spark = stored.sparkSession
+    files = [hadoop_fs(spark, name) for name in stored.inputFiles()]
+    return F.broadcast(stored) if sum(fs.getFileStatus(path).getLen() for fs, path in files) <= limit else stored
 
 
 def split_of(doc_id: str | Column, folds: int) -> Column:

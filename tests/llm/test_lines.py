@@ -105,6 +105,18 @@ def test_lines_just_similar_enough_are_found(table):
     assert result == expected
 
 
+def test_similar_lines_meet_under_a_crowded_pair(table):
+    """A hundred unrelated lines hold the same longest pair of words; similar ones differ in any one word."""
+    long_pair = "extraordinarily incomprehensible"
+    docs = [(k, f"{long_pair} u{k} v{k} w{k}") for k in range(100)]
+    for k, changed in enumerate(("{} xx bb cc", "{} aa xx cc", "{} aa bb xx")):
+        for at, form in enumerate(("{} aa bb cc", changed)):
+            docs.append((200 + 2 * k + at, re.sub("(aa|bb|cc)", rf"\g<1>{k}", form.format(long_pair))))
+    result = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(table(docs, "doc_id long, text string")).collect()}
+    assert result == expected_texts(docs)
+    assert [i for i, t in sorted(result.items()) if not t] == [201, 203, 205]
+
+
 def test_odd_rows(table):
     line = "this line is in several documents"
     rows = [(None, line, "a"), (3, f"{line}\nown words stay here", "b"), (3, f"{line}\nown words stay here", "b"), (5, line, None),
