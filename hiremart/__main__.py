@@ -20,10 +20,10 @@ import sys
 
 from hiremart.jobs.batched import BATCHES_PER_WAVE, load_in_batches, run_audit
 from hiremart.jobs.refresh import MARTS, RefreshFailed, refresh_tenant
-from hiremart.plans import blocks, ingest, offers, quality, reports
+from hiremart.plans import blocks, ingest, offer_backtest, offers, quality, reports, timelines
 from hiremart.session import build_session
 
-REPORT_MODULES = (reports, quality, blocks, ingest, offers)
+REPORT_MODULES = (reports, timelines, quality, blocks, ingest, offers, offer_backtest)
 
 
 def _report(name: str):
