@@ -16,9 +16,12 @@ affect.  ``purge_confidential`` removes published rows of requisitions that are
 no longer public and makes the versions that hold them unreadable.
 ``compare_versions`` counts what changed between two versions of a mart.
 
+``refresh_with_history`` also keeps what a mart said before, by day.
+
 ``refresh_tenant`` runs all four marts and records one audit row per mart.
 A failure never reports Success: the mart's row says Failed with the error,
-and the job raises once every mart has been attempted.
+and the job raises once every mart has been attempted.  ``refresh_tenants`` does
+this for many tenants, of which none stops another.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ from hiremart.operators.conform import conform_records
 from hiremart.plans.marts import (CONTRACTS, MART_KEY_COLUMNS, MART_PLANS, MART_SOURCES, key_range_filters,
                                   qualified_apls_mart)
 from hiremart.session import shared_dir
+from hiremart.sinks.periods import PERIOD_SCHEMA, record_period
 from hiremart.sinks.versioned import VersionedTable, remove, upsert
 from hiremart.sources.delivery import affected_applications, after_delivery, narrowed_to, read_delivery
 from hiremart.sources.tenant import (SourceTenant, Sources, Tenant, TenantError, discard_dir, make_dirs,
@@ -171,6 +175,31 @@ def status_frame(spark: SparkSession, results: list[MartResult]) -> DataFrame:
         [(r.mart, r.selected_keys, r.loaded_rows, r.status, r.error) for r in results], STATUS_SCHEMA)
 
 
+def _failure(mart: str, exc: Exception) -> MartResult:
+    return MartResult(mart, None, None, FAILED, f"{type(exc).__name__}: {exc}")
+
+
+def _refresh_marts(spark: SparkSession, source_root: str, dest_root: str, marts: Sequence[str], parallel: int,
+                   delivered: bool, keep_versions: int | None, run: str | None = None) -> list[MartResult]:
+    """Attempt every mart and record the outcomes in the destination's audit."""
+    run = run or run_id()
+
+    def attempt(mart: str) -> MartResult:
+        try:
+            return refresh_mart(spark, source_root, dest_root, mart, run, delivered, keep_versions)
+        except Exception as exc:
+            return _failure(mart, exc)
+
+    # The marts are independent Spark jobs; submitting them from parallel
+    # threads lets the scheduler fill executors left idle by one mart's
+    # last tasks with another mart's work.
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(marts)))) as pool:
+        results = list(pool.map(attempt, marts))
+    record_audit(spark, dest_root, run, source_root, results)
+    return results
+
+
 def refresh_tenant(spark: SparkSession, source_root: str, dest_root: str,
                    marts: tuple[str, ...] = MARTS, raise_on_failure: bool = True,
                    parallel: int = 4, delivered: bool = False, keep_versions: int | None = None) -> DataFrame:
@@ -196,19 +225,7 @@ def refresh_tenant(spark: SparkSession, source_root: str, dest_root: str,
             raise RefreshFailed(str(exc), report) from exc
         return report
 
-    def attempt(mart: str) -> MartResult:
-        try:
-            return refresh_mart(spark, source_root, dest_root, mart, run, delivered, keep_versions)
-        except Exception as exc:
-            return MartResult(mart, None, None, FAILED, f"{type(exc).__name__}: {exc}")
-
-    # The marts are independent Spark jobs; submitting them from parallel
-    # threads lets the scheduler fill executors left idle by one mart's
-    # last tasks with another mart's work.
-    shared_dir(spark)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(marts)))) as pool:
-        results = list(pool.map(attempt, marts))
-    record_audit(spark, dest_root, run, source_root, results)
+    results = _refresh_marts(spark, source_root, dest_root, marts, parallel, delivered, keep_versions, run)
     report = status_frame(spark, results)
     failed = [r.mart for r in results if r.status != SUCCESS]
     if failed and raise_on_failure:
@@ -216,6 +233,35 @@ def refresh_tenant(spark: SparkSession, source_root: str, dest_root: str,
     return report
 
 
+def refresh_tenants(spark: SparkSession, source_roots: Sequence[str], dest_base: str, at_once: int = 2,
+                    delivered: bool = False, keep_versions: int | None = None) -> DataFrame:
+    """Refresh all marts of many source tenants, each into the tenant of its name under ``dest_base``.
+
+    Returns ``tenant``, ``mart``, ``status``, ``loaded_rows`` and ``error``, one
+    row per tenant and mart.  A mart that can't be refreshed is Failed with 0
+    rows and the error's text, and stops neither the tenant's other marts nor
+    other tenants.  Every destination keeps its own audit.  Two tenants of one
+    name would share a destination, so they are refused.
+    """
+    names = [root.rstrip("/").rpartition("/")[2] for root in source_roots]
+    if len(set(names)) < len(names):
+        raise TenantError("tenants need different names")
+
+    def attempt(root: str) -> list[MartResult]:
+        try:
+            dest = create_tenant(spark, f"{dest_base.rstrip('/')}/{SourceTenant.at(root).name}").path
+            return _refresh_marts(spark, root, dest, MARTS, len(MARTS), delivered, keep_versions)
+        except Exception as exc:  # whatever is wrong with this tenant, the others go on
+            return [_failure(m, exc) for m in MARTS]
+
+    shared_dir(spark)
+    with ThreadPoolExecutor(max_workers=max(1, at_once)) as pool:
+        results = list(pool.map(attempt, source_roots))
+    return spark.createDataFrame(
+        [(name, r.mart, r.status, r.loaded_rows or 0, r.error) for name, own in zip(names, results) for r in own],
+        "tenant string, mart string, status string, loaded_rows bigint, error string")
+
+
 def create_tenant(spark: SparkSession, dest_root: str) -> Tenant:
     """Create an empty destination tenant folder (validating its name)."""
     tenant = Tenant.at(dest_root)
@@ -284,6 +330,22 @@ def refresh_changed(spark: SparkSession, source_root: str, dest_root: str) -> Ma
     return MartResult(mart, selected, loaded, SUCCESS, None, version)
 
 
+def history_table(spark: SparkSession, dest_root: str, mart: str) -> VersionedTable:
+    """All published versions of a mart's rows, with their periods of validity."""
+    return VersionedTable(spark, Tenant.at(dest_root).table_path(f"{mart}_history"), f"{CONTRACTS[mart].ddl()}, {PERIOD_SCHEMA}")
+
+
+def refresh_with_history(spark: SparkSession, source_root: str, dest_root: str, mart: str, day: dt.date,
+                         delivered: bool = False) -> MartResult:
+    """Refresh ``mart`` and take what it says from ``day`` on into its history table.
+
+    A run that stopped between the two steps is mended by running it again.
+    """
+    result = refresh_mart(spark, source_root, dest_root, mart, delivered=delivered)
+    record_period(history_table(spark, dest_root, mart), read_mart(spark, dest_root, mart), CONTRACTS[mart].anchor, day)
+    return result
+
+
 PUBLIC_MARTS = ("qualified_apls", "rejected_apls", "nps")
 PURGED_SCHEMA = "run_id string, mart string, row_key bigint, rid bigint, apl_id bigint, purged_at timestamp"
 

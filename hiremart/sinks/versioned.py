@@ -199,12 +199,15 @@ def merge_by_key(current: DataFrame | None, incoming: DataFrame, key: str) -> Da
     return kept.select(*current.columns).unionByName(incoming.select(*current.columns))
 
 
-def _change(table: VersionedTable, keys: DataFrame, key: str, change: Callable[[DataFrame], DataFrame],
-            notes: dict[str, str] | None) -> int:
-    """Publish a version in which the buckets of ``keys`` hold what ``change`` makes of their rows."""
+def rewrite(table: VersionedTable, keys: DataFrame, key: str, change: Callable[[DataFrame], DataFrame],
+            notes: dict[str, str] | None = None) -> int:
+    """Publish a version in which the buckets of ``keys`` hold what ``change`` makes of their rows.
+
+    ``change`` must leave the rows of other keys alone.
+    """
     version = table.current()
     layout = table.layout(version)
-    if layout is None or layout.key != key:
+    if layout is None or layout.key != key or _crowded(table):
         return table.publish(change(table.read(version)), notes, key)
     # At most one small number for each bucket.
     touched = {r[0] for r in keys.select(layout.bucket()).distinct().collect()} if layout.buckets > 1 else {0}
@@ -221,10 +224,8 @@ def upsert(table: VersionedTable, incoming: DataFrame, key: str, notes: dict[str
     """
     if not table.exists():
         version = table.publish(incoming, notes, key)
-    elif _crowded(table):
-        version = table.publish(merge_by_key(table.read(), incoming, key), notes, key)
     else:
-        version = _change(table, incoming, key, lambda rows: merge_by_key(rows, incoming, key), notes)
+        version = rewrite(table, incoming, key, lambda rows: merge_by_key(rows, incoming, key), notes)
     if keep_versions is not None:
         table.expire(keep_versions)
     return version
@@ -238,7 +239,7 @@ def _crowded(table: VersionedTable) -> bool:
 
 def remove(table: VersionedTable, keys: DataFrame, key: str, notes: dict[str, str] | None = None) -> int:
     """Publish the current version without the rows whose key is in ``keys``; returns its number."""
-    return _change(table, keys, key, lambda rows: rows.join(keys.select(key), key, "left_anti").select(*rows.columns), notes)
+    return rewrite(table, keys, key, lambda rows: rows.join(keys.select(key), key, "left_anti").select(*rows.columns), notes)
 
 
 CHANGES_THROUGH = "_CHANGES_THROUGH"
@@ -298,11 +299,8 @@ class ChangeLog:
         return sorted(e for e in epochs if e > done
                       and path_exists(self.spark, f"{self.epoch_path(e)}/{COMMITTED}"))
 
-    def compact(self) -> int | None:
-        """Fold pending epochs into a new table version; returns it, or None if nothing was pending."""
-        epochs = self.pending()
-        if not epochs:
-            return None
+    def changes(self, epochs: list[int]) -> DataFrame:
+        """The latest row of each key over some stored epochs."""
         reader = self.spark.read
         if self.table.schema:
             reader = reader.schema(f"{self.table.schema}, {_EPOCH_COLUMN} bigint")
@@ -310,7 +308,18 @@ class ChangeLog:
         values = [c for c in changes.columns if c not in (self.key, _EPOCH_COLUMN)]
         # The latest epoch wins; within one epoch the greatest row, so the fold is deterministic.
         order = F.struct(F.col(_EPOCH_COLUMN), *[F.col(c) for c in values])
-        latest = (changes.groupBy(self.key)
-                  .agg(F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("__row"))
-                  .select(self.key, *[F.col(f"__row.{c}").alias(c) for c in values]))
-        return upsert(self.table, latest, self.key, {CHANGES_THROUGH: str(epochs[-1])})
+        return (changes.groupBy(self.key)
+                .agg(F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("__row"))
+                .select(self.key, *[F.col(f"__row.{c}").alias(c) for c in values]))
+
+    def compact(self, derive: Callable[[DataFrame], tuple[DataFrame, dict[str, str]]] | None = None) -> int | None:
+        """Fold pending epochs into a new table version; returns it, or None if nothing was pending.
+
+        ``derive`` may make the rows to upsert, and notes to keep with the new
+        version, from the changes.
+        """
+        epochs = self.pending()
+        if not epochs:
+            return None
+        rows, notes = derive(self.changes(epochs)) if derive else (self.changes(epochs), {})
+        return upsert(self.table, rows, self.key, {**notes, CHANGES_THROUGH: str(epochs[-1])})

@@ -23,6 +23,8 @@ exactly-once results on top of the at-least-once batch delivery.
   a day after they happened, and how many are undated.
 * ``nps_upsert`` - evaluations scoped and shaped like the survey mart and
   upserted by ``eval_id`` as they arrive.
+
+``hiremart.streaming.qualifying`` follows applications over two streams.
 """
 
 from __future__ import annotations
@@ -73,30 +75,36 @@ def late_arrivals_daily(history: DataFrame, late_after_hours: int = 24) -> DataF
                  F.count(F.when(F.col("state_change_date").isNull(), F.lit(1))).alias("undated")))
 
 
+Derive = Callable[[DataFrame], tuple[DataFrame, dict[str, str]]]
+
+
 def _append_batches(log: ChangeLog, compact_every: int,
-                    shape: Callable[[DataFrame], DataFrame] | None = None):
+                    shape: Callable[[DataFrame], DataFrame] | None = None, derive: Derive | None = None):
     def apply(batch: DataFrame, epoch: int) -> None:
         log.append(shape(batch) if shape else batch, epoch)
         if (epoch + 1) % compact_every == 0:
-            log.compact()
+            log.compact(derive)
     return apply
 
 
 def run_until_drained(stream: DataFrame, table: VersionedTable, key: str, checkpoint: str,
                       output_mode: str = "update",
                       shape: Callable[[DataFrame], DataFrame] | None = None,
-                      compact_every: int = 8) -> None:
-    """Process everything available now into ``table`` by ``key``, then fold pending changes."""
+                      compact_every: int = 8, derive: Derive | None = None) -> None:
+    """Process everything available now into ``table`` by ``key``, then fold pending changes.
+
+    ``shape`` makes a micro-batch's rows those of the table; ``derive`` is that of ``ChangeLog.compact``.
+    """
     log = ChangeLog(table, key)
     query = (stream.writeStream.outputMode(output_mode)
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_append_batches(log, max(1, compact_every), shape))
+             .foreachBatch(_append_batches(log, max(1, compact_every), shape, derive))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    log.compact()
+    log.compact(derive)
 
 
 def read_table(spark: SparkSession, table: VersionedTable) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from compare import normalise
 from hiremart.jobs.batched import abandon_run, load_in_batches, run_audit
-from hiremart.jobs.refresh import (RefreshFailed, audit_table, create_tenant, read_mart, refresh_mart,
-                                   refresh_tenant)
-from hiremart.plans.marts import MART_PLANS, qualified_apls_mart
+from hiremart.jobs.refresh import (MARTS, RefreshFailed, audit_table, create_tenant, read_mart, refresh_mart,
+                                   refresh_tenant, refresh_tenants)
+from hiremart.plans.marts import MART_PLANS, MART_SOURCES, qualified_apls_mart
 from hiremart.sources.tenant import TenantError, sources
 from tenant_builder import codes, day, write_tenant
 
@@ -200,3 +200,24 @@ def test_audit_time_does_not_depend_on_the_session_time_zone(spark, small_source
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert abs(finished - dt.datetime.now(dt.timezone.utc).timestamp()) < 600
+
+
+def test_one_tenants_broken_source_stops_no_other(spark, data_dir, tmp_path):
+    good = os.path.join(data_dir, "sf0.001")
+    partial = str(tmp_path / "partial")
+    for table in set(MART_SOURCES["position"]) | set(MART_SOURCES["rejected_apls"]):
+        spark.read.parquet(f"{good}/{table}.parquet").write.parquet(f"{partial}/{table}.parquet")
+    base = str(tmp_path / "marts")
+    report = refresh_tenants(spark, [partial, str(tmp_path / "nowhere"), str(tmp_path / "bad name"), good], base)
+    rows = {(r["tenant"], r["mart"]): r for r in report.collect()}
+    assert len(rows) == 16
+    failed = {k for k, r in rows.items() if r["status"] == "Failed"}
+    assert failed == {("partial", "qualified_apls"), ("partial", "nps"), *((t, m) for t in ("nowhere", "bad name") for m in MARTS)}
+    assert all(rows[k]["loaded_rows"] == 0 and rows[k]["error"] for k in failed)
+    assert "evaluation" in rows["partial", "nps"]["error"]
+    for tenant, mart in rows.keys() - failed:
+        assert rows[tenant, mart]["error"] is None
+        assert rows[tenant, mart]["loaded_rows"] == read_mart(spark, f"{base}/{tenant}", mart).count() > 0
+    assert audit_table(spark, f"{base}/partial").count() == 4
+    with pytest.raises(TenantError):
+        refresh_tenants(spark, [good, good + "/"], base)
