@@ -25,9 +25,8 @@ FOLDS = 3
 HELD_OUT_FOLD = 1
 UNDETERMINED = "und"
 
-# Least cosine of an accepted text with LONG_TEXT n-grams or more; shorter ones can't come as near and need less.
-NEAR_ENOUGH = 0.12
-LONG_TEXT = 150
+# A text is accepted from this share of the cosine that training texts of its length usually reach.
+NEAR_ENOUGH = 0.35
 
 _SPACE = 32
 _letters: np.ndarray | None = None
@@ -60,6 +59,7 @@ class LanguageModel:
     rarity: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    usual: np.ndarray  # cosine of a known text with 1, 2, 4, ... n-grams; longer ones reach the last
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         weighted = np.log1p(counts) * self.rarity
@@ -72,7 +72,7 @@ class LanguageModel:
             return UNDETERMINED, 0.0, True
         near = self.centroids @ self.vector(counts)
         best = int(near.argmax())
-        needed = NEAR_ENOUGH * min(1.0, (counts.sum() / LONG_TEXT) ** 0.5)
+        needed = NEAR_ENOUGH * np.interp(np.log2(counts.sum()), np.arange(len(self.usual)), self.usual)
         return self.languages[best], min(1.0, max(0.0, float(near[best]))), bool(near[best] < needed)
 
 
@@ -88,6 +88,17 @@ def _cluster(vectors: np.ndarray, count: int, rounds: int = 15) -> np.ndarray:
     return centres
 
 
+def _usual_cosines(model: LanguageModel, samples: list[np.ndarray]) -> np.ndarray:
+    """Median cosine by length, from n-grams drawn out of the sampled texts; a text serves the lengths up to its own."""
+    draw = np.random.default_rng(0)
+    usual: list[float] = []
+    while longer := [c for c in samples if c.sum() >= 2 ** len(usual)]:
+        near = [(model.centroids @ model.vector(draw.multinomial(2 ** len(usual), c / c.sum()))).max() for c in longer]
+        # Few texts are very long, and they must not lower what shorter ones have shown.
+        usual.append(max([float(np.median(near)), *usual[-1:]]))
+    return np.array(usual)
+
+
 def train(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit on the rows of ``docs`` (doc_id, text, lang) with a language, outside the held-out fold.
 
@@ -112,8 +123,11 @@ def train(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
         holding[row[0]] = row[1]
     rarity = np.log((1 + holding[-1]) / (1 + holding[:-1])) + 1
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.where("doc_id is not null").select("lang", "doc_id").withColumn("place", F.row_number().over(order))
+    # Hashes are spread evenly, so about twice the sample lies below the limit, and no task ranks a whole language.
+    ids = known.where("doc_id is not null").select("lang", "doc_id", F.xxhash64("doc_id").alias("hash"))
+    limits = ids.groupBy("lang").agg((2.0 * sample / F.count("*") * 2.0 ** 64 - 2.0 ** 63).alias("limit"))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    chosen = (ids.join(limits, "lang").where(F.col("hash") <= F.col("limit")).withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample).select("doc_id").distinct())
 
     def measure(batches):
@@ -128,12 +142,14 @@ def train(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     id_type = known.schema["doc_id"].dataType.simpleString()
     rows = sorted(known.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "text")
                   .mapInArrow(measure, f"doc_id {id_type}, lang string, counts binary").collect())
-    model = LanguageModel(rarity, np.zeros((0, DIMENSIONS)), [])
+    model = LanguageModel(rarity, np.zeros((0, DIMENSIONS)), [], np.zeros(1))
     for language in sorted({r["lang"] for r in rows}):
         vectors = np.stack([model.vector(np.frombuffer(r["counts"], np.int32)) for r in rows if r["lang"] == language])
         centres = _cluster(vectors, CENTROIDS)
         model.centroids = np.concatenate([model.centroids, centres])
         model.languages += [language] * len(centres)
+    if rows:
+        model.usual = _usual_cosines(model, [np.frombuffer(r["counts"], np.int32) for r in rows])
     return model
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -32,3 +33,20 @@ def test_nothing_learned_and_no_rows(table):
     model = language.train(docs)
     assert [tuple(r) for r in language.identify(docs, model).collect()] == [(3, "und", 0.0, True)]
     assert language.identify(docs.limit(0), model).count() == 0
+
+
+def test_unknown_languages_are_rejected_at_any_length(spark, data_dir):
+    """Words made up for the test, in a script that the model knows and in one that it doesn't."""
+    model = language.train(spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")))
+    draw = random.Random(5)
+    for letters in ("абвгдежзийклмнопрстуфхцчшщыьэюя", "abcdefghijklmnopqrstuvwxyz"):
+        words = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(3000)]
+        for length in (100, 1000, 5000, 50_000):
+            assert model.predict(" ".join(draw.choices(words, k=length)))[2], (letters[:3], length)
+
+
+def test_sample_is_that_of_the_smallest_hashes(spark, data_dir):
+    """A small sample of a table where one language holds nearly all rows still has every language."""
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    few = docs.where("lang = 'de' or doc_id % 20 = 0")
+    assert set(language.train(few, sample=20).languages) == {"de", "en", "es", "fr"}
