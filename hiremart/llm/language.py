@@ -25,8 +25,8 @@ FOLDS = 3
 HELD_OUT_FOLD = 1
 UNDETERMINED = "und"
 
-# A text is accepted from this share of the cosine that training texts of its length usually reach.
-NEAR_ENOUGH = 0.35
+# A text is accepted from this share of the cosine that nine in ten training texts with as many different n-grams reach.
+NEAR_ENOUGH = 0.32
 
 _SPACE = 32
 _letters: np.ndarray | None = None
@@ -59,7 +59,7 @@ class LanguageModel:
     rarity: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    usual: np.ndarray  # cosine of a known text with 1, 2, 4, ... n-grams; longer ones reach the last
+    usual: np.ndarray  # numbers of different n-grams, ascending, and the cosines of known texts that have as many
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         weighted = np.log1p(counts) * self.rarity
@@ -72,7 +72,7 @@ class LanguageModel:
             return UNDETERMINED, 0.0, True
         near = self.centroids @ self.vector(counts)
         best = int(near.argmax())
-        needed = NEAR_ENOUGH * np.interp(np.log2(counts.sum()), np.arange(len(self.usual)), self.usual)
+        needed = NEAR_ENOUGH * np.interp(np.count_nonzero(counts), *self.usual)
         return self.languages[best], min(1.0, max(0.0, float(near[best]))), bool(near[best] < needed)
 
 
@@ -89,14 +89,15 @@ def _cluster(vectors: np.ndarray, count: int, rounds: int = 15) -> np.ndarray:
 
 
 def _usual_cosines(model: LanguageModel, samples: list[np.ndarray]) -> np.ndarray:
-    """Median cosine by length, from n-grams drawn out of the sampled texts; a text serves the lengths up to its own."""
+    """Number of different n-grams (median) and cosine (lowest tenth) for 1, 2, 4, ... n-grams drawn out of each sampled text."""
     draw = np.random.default_rng(0)
-    usual: list[float] = []
+    usual: list[tuple[float, float]] = []
     while longer := [c for c in samples if c.sum() >= 2 ** len(usual)]:
-        near = [(model.centroids @ model.vector(draw.multinomial(2 ** len(usual), c / c.sum()))).max() for c in longer]
-        # Few texts are very long, and they must not lower what shorter ones have shown.
-        usual.append(max([float(np.median(near)), *usual[-1:]]))
-    return np.array(usual)
+        drawn = [draw.multinomial(2 ** len(usual), c / c.sum()) for c in longer]
+        near = [(model.centroids @ model.vector(c)).max() for c in drawn]
+        usual.append((float(np.median([np.count_nonzero(c) for c in drawn])), float(np.quantile(near, 0.1))))
+    # Few texts are very long, and they must not lower what shorter ones have shown.
+    return np.maximum.accumulate(np.array(usual).T, axis=1)
 
 
 def train(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -142,7 +143,7 @@ def train(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     id_type = known.schema["doc_id"].dataType.simpleString()
     rows = sorted(known.join(F.broadcast(chosen), "doc_id").select("doc_id", "lang", "text")
                   .mapInArrow(measure, f"doc_id {id_type}, lang string, counts binary").collect())
-    model = LanguageModel(rarity, np.zeros((0, DIMENSIONS)), [], np.zeros(1))
+    model = LanguageModel(rarity, np.zeros((0, DIMENSIONS)), [], np.zeros((2, 1)))
     for language in sorted({r["lang"] for r in rows}):
         vectors = np.stack([model.vector(np.frombuffer(r["counts"], np.int32)) for r in rows if r["lang"] == language])
         centres = _cluster(vectors, CENTROIDS)
