@@ -127,8 +127,13 @@ class Memory:
             self.started += 1
         split = [_BETWEEN.split(t) if t else [] for t in texts]
         new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in self.number]
-        for at in range(0, len(new), _GROUP):
-            self._learn(new[at:at + _GROUP])
+        # White space at the edge of a text would merge with the space that joins words, so such words are encoded alone.
+        inner = [w for w in new if w == w.strip()]
+        for at in range(0, len(inner), _GROUP):
+            self._learn(inner[at:at + _GROUP])
+        for word in new:
+            if word not in self.number:
+                self._learn([word])
         return [list(map(self.number.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[str]) -> None:

@@ -81,3 +81,12 @@ def test_a_full_memory_starts_anew(table, folder, monkeypatch):
     assert once == alignment._described(fresh, fresh.words(texts)) and len(memory.number) < 20 and memory.started
     docs = table(list(enumerate(texts)), "doc_id long, text string")
     assert sorted(map(tuple, alignment.align_documents(docs, folder).collect()), key=str) == plain(list(enumerate(texts)), memory.tokenizers)
+
+
+def test_white_space_at_the_edges_of_texts(table, folder):
+    """Texts that are encoded together must not lend each other their edges."""
+    edges = ["", " ", "  ", "\n", "\t", "　", "\n "]
+    texts = [f"{left}table{k} the{right}" for k, left in enumerate(edges) for right in edges] + edges + ["the house"]
+    rows = list(enumerate(texts))
+    found = alignment.align_documents(table(rows, "doc_id long, text string"), folder)
+    assert sorted(map(tuple, found.collect()), key=str) == plain(rows, alignment.Tokenizers(folder))
