@@ -94,9 +94,10 @@ def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS, min_letters: i
 
 def _bucketed(lines: DataFrame, similarity: float) -> DataFrame:
     """Lines that share a key with another one, once per such key."""
-    keyed = lines.select("line", "size", "parity", "copies", F.explode(_first_keys(similarity)).alias("key"))
-    shared = written(keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key"), "keys")
-    return keyed.join(small(shared), "key")
+    # Both uses of the keys read the same columns, so one shuffle serves them.
+    keyed = lines.select("line", F.explode(_first_keys(similarity)).alias("key")).repartition("key")
+    shared = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("key")
+    return written(keyed.join(shared, "key"), "keys").join(lines.select("line", "size", "parity", "copies"), "line")
 
 
 def _may_be_similar(similarity: float) -> Column:
@@ -119,21 +120,23 @@ def _parted(crowded: DataFrame, lines: DataFrame, similarity: float) -> DataFram
             .withColumn("key", F.xxhash64("key", "second")).select(*crowded.columns))
 
 
-def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of lines (a, b) whose word edit similarity reaches ``similarity``."""
-    left = words.select(F.col("line").alias("a"), F.col("letters").alias("a_words"))
-    right = words.select(F.col("line").alias("b"), F.col("letters").alias("b_words"))
-    longer = "greatest(char_length(a_words), char_length(b_words))"
-    most = f"cast(floor({longer} * {1 - similarity:.6f} + 1e-9) as int)"
-    return pairs.join(left, "a").join(right, "b").where(f"levenshtein(a_words, b_words, {most}) >= 0").select("a", "b")
-
-
 def _letters(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The words of some lines as strings with one letter per word, so that an edit distance of the strings counts words."""
     wanted = small(written(wanted.select("line", F.col("first.text_key").alias("text_key"), F.col("first.at").alias("at")), "wanted"))
-    texts = _lines(docs).join(wanted, ["text_key", "at"]).groupBy("line").agg(F.first("content").alias("content"))
     letter = F.transform(_words("content"), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD800))), 4, "0"))
-    return written(texts.select("line", F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE").alias("letters")), "words")
+    letters = F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
+    return written(_lines(docs).join(wanted, ["text_key", "at"]).groupBy("line").agg(F.first(letters).alias("letters")), "words")
+
+
+def _similar(docs: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of lines (a, b) whose word edit similarity reaches ``similarity``; only their lines' texts are read again."""
+    pairs = written(pairs.distinct(), "pairs")
+    words = _letters(docs, lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line"))
+    left = words.select(F.col("line").alias("a"), F.col("letters").alias("a_words"))
+    right = words.select(F.col("line").alias("b"), F.col("letters").alias("b_words"))
+    longer = "greatest(char_length(a_words), char_length(b_words))"
+    most = f"cast(floor({longer} * {1 - similarity:.6f} + 1e-9) as int)"
+    return written(pairs.join(left, "a").join(right, "b").where(f"levenshtein(a_words, b_words, {most}) >= 0").select("a", "b"), "links")
 
 
 def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -143,13 +146,12 @@ def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIM
         F.first("size").alias("size"), F.first("parity").alias("parity"), F.first("keys").alias("keys"),
         F.count("*").alias("copies"), F.min(place).alias("first")), "lines")
     buckets = written(_bucketed(lines, similarity), "buckets")
-    words = _letters(docs, lines.join(buckets.select("line").distinct(), "line"))
 
     near = _may_be_similar(similarity)
     centres = buckets.groupBy("key").agg(F.max(F.struct("copies", "line", "size", "parity")).alias("centre")).select(
         "key", F.col("centre.line").alias("b"), F.col("centre.size").alias("other_size"), F.col("centre.parity").alias("other_parity"))
     spokes = buckets.join(centres, "key").where(near & (F.col("line") != F.col("b"))).select(F.col("line").alias("a"), "b")
-    links = written(_similar(spokes.distinct(), words, similarity), "links")
+    links = _similar(docs, lines, spokes, similarity)
     groups = connected_components(links).withColumnRenamed("node", "line")
 
     def still_open(rows: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIM
                          F.col("parity").alias("other_parity"), F.col("component").alias("other"))
     # What differs in component alone can still be linked; the groups that such links join are merged by component.
     apart = rest.join(others, (F.col("key") == F.col("other_key")) & (F.col("line") < F.col("b")) & (F.col("component") != F.col("other")) & near)
-    more = written(_similar(apart.select(F.col("line").alias("a"), "b").distinct(), words, similarity), "links")
+    more = _similar(docs, lines, apart.select(F.col("line").alias("a"), "b"), similarity)
     rooted = lines.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     if not more.isEmpty():
         bridges = (more.join(rooted.select(F.col("line").alias("a"), F.col("component").alias("from")), "a")
