@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import shutil
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import normalise
+from hiremart.jobs import batched
 from hiremart.jobs.batched import abandon_run, load_in_batches, run_audit
 from hiremart.jobs.refresh import (MARTS, RefreshFailed, audit_table, create_tenant, read_mart, refresh_mart,
                                    refresh_tenant, refresh_tenants)
@@ -134,7 +136,7 @@ def test_one_wave_per_batch_resumes_at_the_first_unfinished_batch(spark, data_di
 
 def test_many_waves_read_each_source_table_once(spark, small_source, tmp_path):
     """Once the first wave is written, the source can be gone."""
-    source = shutil.copytree(small_source, tmp_path / "src")
+    source = shutil.copytree(small_source, tmp_path / "src", copy_function=shutil.copyfile)
     dest = create_tenant(spark, str(tmp_path / "dest")).path
     expected = _rows(qualified_apls_mart(sources(spark, str(source))))
     _, done = load_in_batches(spark, str(source), dest, batch_size=50, batches_per_wave=2, max_waves=1)
@@ -149,6 +151,24 @@ def test_many_waves_read_each_source_table_once(spark, small_source, tmp_path):
     assert last["status"] == "Success" and last["loaded_rows"] == len(expected)
 
 
+def test_waves_are_loaded_side_by_side(spark, small_source, tmp_path, monkeypatch):
+    """Each wave waits for another one before its rows are written."""
+    dest = create_tenant(spark, str(tmp_path / "dest")).path
+    together, write = Barrier(2, timeout=60), batched._write_committed
+
+    def write_together(df, path, *by):
+        if "/waves/" in path:
+            together.wait()
+        write(df, path, *by)
+
+    load_in_batches(spark, small_source, dest, batch_size=50, batches_per_wave=2, max_waves=0)
+    monkeypatch.setattr(batched, "_write_committed", write_together)
+    load_in_batches(spark, small_source, dest, max_waves=2)
+    monkeypatch.undo()
+    load_in_batches(spark, small_source, dest)
+    assert _rows(read_mart(spark, dest, "qualified_apls")) == _rows(qualified_apls_mart(sources(spark, small_source)))
+
+
 @pytest.mark.parametrize("mart", ["position", "rejected_apls", "nps"])
 def test_other_marts_load_in_waves(spark, small_source, tmp_path, mart):
     dest = create_tenant(spark, str(tmp_path / "dest")).path
