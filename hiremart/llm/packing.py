@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 # A cache entry holds one word's ids as bytes; at this many words a cache starts anew.
 CACHED_WORDS = 600_000
+# The words of this much text are in memory at once; as Python strings they take about ten times as much.
+SLICE_BYTES = 2 << 20
 
 PIECES = "start long, length long, ids binary, doc_tokens long"
 
@@ -102,6 +106,16 @@ def _tokenizer(path: str) -> WordTokenizer:
     return _tokenizers[path]
 
 
+def sliced(batches: Iterable[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices whose texts start within the same ``most`` bytes."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = (np.cumsum(sizes) - sizes) // most
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for start, stop in zip(edges, edges[1:]):
+            yield batch.slice(start, stop - start)
+
+
 def cuts(n_tokens: int, max_tokens: int = MAX_TOKENS) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces, longest first; ``max_tokens`` is a power of two."""
     pieces, start = [], 0
@@ -130,7 +144,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_c
 
     def cut(batches):
         tokenizer = _tokenizer(tokenizer_path)
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(sliced(batches)):
             rows, starts, lengths, pieces, totals = [], [], [], [], []
             for row, ids in enumerate(tokenizer.encode(texts)):
                 ids += end

@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -49,3 +50,12 @@ def test_repeated_rows_empty_table_and_buckets(spark, table, tmp_path):
 
 def test_cuts():
     assert packing.cuts(5000) == [(0, 2048), (2048, 2048), (4096, 512), (4608, 256), (4864, 128), (4992, 8)]
+
+
+def test_texts_are_taken_in_slices_of_bounded_size():
+    texts = ["a" * 30, None, "", "b" * 40, "c" * 500, "d", "é" * 30, "e"] * 3
+    batch = pa.record_batch({"doc_id": list(range(24)), "text": texts})
+    slices = list(packing.sliced([batch, batch.slice(0, 0)], 100))
+    assert [t for s in slices for t in s.column("text").to_pylist()] == texts
+    assert all(sum(len((t or "").encode()) for t in s.column("text").to_pylist()[:-1]) <= 100 for s in slices)
+    assert len(slices) > 6
