@@ -21,8 +21,6 @@ The work is done by DataFrame expressions alone.
 
 from __future__ import annotations
 
-from string import punctuation
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +32,7 @@ SIMILARITY = 0.8
 MIN_WORDS = 3
 MIN_LETTERS = 6
 
+PUNCTUATION = r"[!-/:-@\[-`{-~]+"
 # Thai, Lao, Tibetan, Burmese, Khmer, Japanese kana and Chinese characters.
 UNSPACED = r"[\x{E00}-\x{FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}]"
 
@@ -41,10 +40,12 @@ UNSPACED = r"[\x{E00}-\x{FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}
 # are just similar enough, fewer than one pair in ten thousand has no key in common.
 KEYS = 12
 CROWD = 64  # lines under one key, from which a second one is asked for
+SKETCH = 8
 
 
-def _words(line: str) -> Column:
-    text = F.translate(F.lower(line), "\t\r" + punctuation, "  ")
+def _words(line: Column) -> Column:
+    text = F.regexp_replace(F.lower(line), PUNCTUATION, "")
+    text = F.when(F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r")), F.translate(text, "\t\r", "  ")).otherwise(text)
     text = F.when(F.octet_length(line) == F.char_length(line), text).otherwise(F.regexp_replace(text, UNSPACED, " $0 "))
     return F.array_remove(F.split(text, " "), "")
 
@@ -63,15 +64,12 @@ def _first_keys(similarity: float) -> Column:
     return F.slice("keys", F.lit(1), F.least(_broken(F.col("size"), similarity) + 1, F.lit(KEYS)))
 
 
-def _keys(words: Column, similarity: float) -> Column:
-    """Hashes of the line's first neighbouring words, the longest first; the last word also has the line's end as neighbour."""
-    length = lambda word: F.coalesce(F.octet_length(word), F.lit(0))
-    key = lambda a, b: F.shiftleft(F.lit(63).cast("bigint") - F.least(length(a) + length(b), F.lit(63)), 57).bitwiseOR(
-        F.shiftrightunsigned(F.xxhash64(a, b), 7))
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), key)
+def _keys(codes: Column, size: Column, similarity: float) -> Column:
+    """The line's first pairs of neighbouring words, the longest first; the last word also has the line's end as neighbour."""
+    pairs = F.zip_with(codes, F.concat(F.slice(codes, F.lit(2), size), F.array(F.lit(0).cast("bigint"))), lambda a, b: a + b)
     # A line so short that one edit is too much has equals only.
-    return F.when(F.size(words) * (1 - similarity) / similarity + 1e-9 >= 1, F.slice(
-        F.sort_array(F.array_distinct(pairs)), F.lit(1), F.least(_broken(F.size(words), similarity) + 2, F.lit(KEYS + 1)))).otherwise(F.array().cast("array<bigint>"))
+    return F.when(size * (1 - similarity) / similarity + 1e-9 >= 1, F.slice(
+        F.sort_array(F.array_distinct(pairs)), F.lit(1), F.least(_broken(size, similarity) + 2, F.lit(KEYS + 1)))).otherwise(F.array().cast("array<bigint>"))
 
 
 def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS, min_letters: int = MIN_LETTERS,
@@ -81,15 +79,18 @@ def line_occurrences(docs: DataFrame, min_words: int = MIN_WORDS, min_letters: i
     ``size`` counts its words, bit i of ``parity`` is set if an odd number of
     them hash to i, and two similar lines have one of their ``keys`` in common.
     """
-    flip = lambda bits, word: bits.bitwiseXOR(F.call_function(
-        "shiftleft", F.lit(1).cast("bigint"), F.xxhash64(word).bitwiseAND(F.lit(63).cast("bigint")).cast("int")))
-    described = lambda words: F.struct(
-        F.xxhash64(words).alias("line"), F.size(words).alias("size"),
-        F.aggregate(words, F.lit(0).cast("bigint"), flip).alias("parity"), _keys(words, similarity).alias("keys"))
-    # Within one expression a line is split into words once.
-    found = F.transform(F.filter(F.array(_words("content")), lambda words: (
-        F.size(words) >= min_words) | (F.char_length(F.array_join(words, "")) >= min_letters)), described)
-    return _lines(docs).select("doc_id", "text_key", "at", F.explode(found).alias("found")).select("doc_id", "text_key", "at", "found.*")
+    # Exploding an array of one keeps the words as a column, so that a line is split once.
+    long_enough = F.filter(F.array(_words(F.col("content"))), lambda words: (
+        F.size(words) >= min_words) | (F.char_length(F.array_join(words, "")) >= min_letters))
+    split = _lines(docs).select("doc_id", "text_key", "at", F.explode(long_enough).alias("words"))
+    # A word's hash, less its length in the upper bits: the sum for two words identifies them, and the longest sort first.
+    code = lambda word: F.shiftrightunsigned(F.xxhash64(word), 10) - F.shiftleft(F.least(F.octet_length(word), F.lit(60)).cast("bigint"), 55)
+    coded = split.select("doc_id", "text_key", "at", F.xxhash64("words").alias("line"), F.size("words").alias("size"),
+                         F.transform("words", code).alias("codes"))
+    flip = lambda bits, code: bits.bitwiseXOR(F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(F.lit(63).cast("bigint")).cast("int")))
+    return coded.select("doc_id", "text_key", "at", "line", "size", F.aggregate("codes", F.lit(0).cast("bigint"), flip).alias("parity"),
+                        _keys(F.col("codes"), F.col("size"), similarity).alias("keys"))
 
 
 def _bucketed(lines: DataFrame, similarity: float) -> DataFrame:
@@ -120,18 +121,26 @@ def _parted(crowded: DataFrame, lines: DataFrame, similarity: float) -> DataFram
             .withColumn("key", F.xxhash64("key", "second")).select(*crowded.columns))
 
 
-def _letters(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words of some lines as strings with one letter per word, so that an edit distance of the strings counts words."""
-    wanted = small(written(wanted.select("line", F.col("first.text_key").alias("text_key"), F.col("first.at").alias("at")), "wanted"))
-    letter = F.transform(_words("content"), lambda w: F.lpad(F.hex(F.pmod(F.xxhash64(w), F.lit(0xD800))), 4, "0"))
+def _letters(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The words of the ``wanted`` lines, read from their texts.
+
+    ``letters`` has one letter per word, so that an edit distance of the strings counts words.  ``sketch`` is a wider
+    ``parity``, of 64 bits for each of SKETCH parts of the words.
+    """
+    places = lines.join(wanted.select("line").distinct(), "line")
+    places = small(written(places.select("line", F.col("first.text_key").alias("text_key"), F.col("first.at").alias("at")), "wanted"))
+    letter = F.transform("hashes", lambda h: F.lpad(F.hex(F.pmod(h, F.lit(0xD800))), 4, "0"))
     letters = F.decode(F.unhex(F.array_join(letter, "")), "UTF-16BE")
-    return written(_lines(docs).join(wanted, ["text_key", "at"]).groupBy("line").agg(F.first(letters).alias("letters")), "words")
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(h, 32).cast("int"))
+    sketch = F.array(*(F.aggregate(F.filter("hashes", lambda h: F.shiftrightunsigned(h, 61) == part), F.lit(0).cast("bigint"),
+                                   lambda bits, h: bits.bitwiseXOR(bit(h))) for part in range(SKETCH)))
+    found = _lines(docs).join(places, ["text_key", "at"]).groupBy("line").agg(F.first("content").alias("content"))
+    hashed = found.select("line", F.explode(F.array(F.transform(_words(F.col("content")), lambda w: F.xxhash64(w)))).alias("hashes"))
+    return written(hashed.select("line", letters.alias("letters"), sketch.alias("sketch")), "words")
 
 
-def _similar(docs: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of lines (a, b) whose word edit similarity reaches ``similarity``; only their lines' texts are read again."""
-    pairs = written(pairs.distinct(), "pairs")
-    words = _letters(docs, lines.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line"))
+def _similar(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of lines (a, b) whose word edit similarity reaches ``similarity``."""
     left = words.select(F.col("line").alias("a"), F.col("letters").alias("a_words"))
     right = words.select(F.col("line").alias("b"), F.col("letters").alias("b_words"))
     longer = "greatest(char_length(a_words), char_length(b_words))"
@@ -139,6 +148,25 @@ def _similar(docs: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: fl
     return written(pairs.join(left, "a").join(right, "b").where(f"levenshtein(a_words, b_words, {most}) >= 0").select("a", "b"), "links")
 
 
+def _pairs_apart(rest: DataFrame, docs: DataFrame, lines: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs of lines from different components that share a key and may be similar, and the words of such lines.
+
+    Among long lines the 64 bits of ``parity`` rule out little.  Lines that have any possible partner under a key get
+    a wider sketch, and only pairs that it leaves are listed.
+    """
+    def others(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select(F.col("key").alias("other_key"), F.col("line").alias("b"), F.col("size").alias("other_size"),
+                           F.col("parity").alias("other_parity"), F.col("component").alias("other"), *(F.col(c).alias(f"other_{c}") for c in more))
+    apart = (F.col("key") == F.col("other_key")) & (F.col("component") != F.col("other")) & _may_be_similar(similarity)
+    rest = written(rest.join(others(rest), apart, "left_semi"), "near")
+    words = _letters(docs, lines, rest)
+    rest = rest.join(words.select("line", "sketch"), "line")
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH)), F.lit(0))
+    near = differing <= 2 * (F.greatest("size", "other_size") * (1 - similarity) + 1e-9)
+    pairs = rest.join(others(rest, "sketch"), apart & (F.col("line") < F.col("b")) & near)
+    return written(pairs.select(F.col("line").alias("a"), "b").distinct(), "pairs"), words
+
+
 def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``line`` and ``kept`` (the one occurrence to keep) for every line that occurs more than once, or nearly so."""
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "at")
@@ -151,7 +179,8 @@ def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIM
     centres = buckets.groupBy("key").agg(F.max(F.struct("copies", "line", "size", "parity")).alias("centre")).select(
         "key", F.col("centre.line").alias("b"), F.col("centre.size").alias("other_size"), F.col("centre.parity").alias("other_parity"))
     spokes = buckets.join(centres, "key").where(near & (F.col("line") != F.col("b"))).select(F.col("line").alias("a"), "b")
-    links = _similar(docs, lines, spokes, similarity)
+    spokes = written(spokes.distinct(), "pairs")
+    links = _similar(spokes, _letters(docs, lines, spokes.select(F.explode(F.array("a", "b")).alias("line"))), similarity)
     groups = connected_components(links).withColumnRenamed("node", "line")
 
     def still_open(rows: DataFrame) -> DataFrame:
@@ -163,11 +192,8 @@ def line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float = SIM
     rest = still_open(grouped)
     parted = still_open(written(_parted(rest.where(F.col("members") > CROWD).drop("members"), lines, similarity), "parted"))
     rest = rest.where(F.col("members") <= CROWD).unionByName(parted)
-    others = rest.select(F.col("key").alias("other_key"), F.col("line").alias("b"), F.col("size").alias("other_size"),
-                         F.col("parity").alias("other_parity"), F.col("component").alias("other"))
     # What differs in component alone can still be linked; the groups that such links join are merged by component.
-    apart = rest.join(others, (F.col("key") == F.col("other_key")) & (F.col("line") < F.col("b")) & (F.col("component") != F.col("other")) & near)
-    more = _similar(docs, lines, apart.select(F.col("line").alias("a"), "b"), similarity)
+    more = _similar(*_pairs_apart(rest, docs, lines, similarity), similarity)
     rooted = lines.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     if not more.isEmpty():
         bridges = (more.join(rooted.select(F.col("line").alias("a"), F.col("component").alias("from")), "a")

@@ -117,6 +117,15 @@ def test_similar_lines_meet_under_a_crowded_pair(table):
     assert [i for i, t in sorted(result.items()) if not t] == [201, 203, 205]
 
 
+def test_long_lines_that_share_a_pair_alone_are_not_compared(table, monkeypatch):
+    rng = random.Random(8)
+    rows = [(i, " ".join(["extraordinarily incomprehensible", *(f"w{rng.randrange(10**6)}" for _ in range(150))])) for i in range(60)]
+    compared, similar = [], lines._similar
+    monkeypatch.setattr(lines, "_similar", lambda pairs, *more: compared.append(pairs.count()) or similar(pairs, *more))
+    assert lines.remove_repeated_lines(table(rows, "doc_id long, text string")).where("lines_removed > 0").isEmpty()
+    assert len(compared) == 2 and sum(compared) < 100
+
+
 def test_odd_rows(table):
     line = "this line is in several documents"
     rows = [(None, line, "a"), (3, f"{line}\nown words stay here", "b"), (3, f"{line}\nown words stay here", "b"), (5, line, None),
